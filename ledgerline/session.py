@@ -27,7 +27,7 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerline") -> SparkSession:
     """A session with the defaults above; the web UI stays off."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
