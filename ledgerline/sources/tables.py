@@ -275,3 +275,15 @@ def known_method(code: Column) -> Column:
 
 def known_status(code: Column) -> Column:
     return code.isin(list(STATUSES))
+
+
+def stream_path(path: str) -> str:
+    """A file-source stream path for ``path``.
+
+    A directory is streamed as it is. A single stored file is turned into a
+    glob that matches exactly that file (its last character in brackets),
+    because a file stream needs a directory as its base.
+    """
+    if path.endswith("/") or not os.path.splitext(path)[1]:
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
