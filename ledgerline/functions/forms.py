@@ -31,6 +31,18 @@ def whole_number(raw: Column, dtype: str = "bigint") -> Column:
     return F.when(_empty(raw), F.lit(None).cast(dtype)).otherwise(value)
 
 
+def parsed_money(raw: Column) -> Column:
+    """One parse of a money text: struct(exact decimal(38,2) or NULL, overflow flag).
+
+    Callers put it in its own column and read ``value`` and ``overflow`` from
+    it, so the pattern match and cast run once per value.
+    """
+    numeric = raw.rlike(NUMERIC) & ~_empty(raw)
+    exact = F.when(numeric, F.trim(raw).try_cast(T.DecimalType(38, 2)))
+    overflow = numeric & (exact.isNull() | (F.abs(exact) > F.lit(MONEY_LIMIT)))
+    return F.struct(F.when(~overflow, exact.cast(T.DecimalType(10, 2))).alias("value"), overflow.alias("overflow"))
+
+
 def money_exact(raw: Column) -> Column:
     """The typed amount rounded half up to 2 places as decimal(38,2), before the range check."""
     numeric = raw.rlike(NUMERIC) & ~_empty(raw)

@@ -19,30 +19,36 @@ SLOTS = (1, 2, 3, 4, 5)
 
 
 def clean_invoice_forms(raw: DataFrame) -> DataFrame:
-    """Typed invoice posts with errors for missing required fields, long items and out-of-range money."""
+    """Typed invoice posts with errors for missing required fields, long items and out-of-range money.
+
+    Money is parsed once per value into a (value, overflow) struct column,
+    then read from it, so no parse is repeated for the error list.
+    """
     recurrence = F.col("recurrence")
-    cols = [
+    parsed = raw.select(
         F.col("post_id"), F.col("action"),
         forms.whole_number(F.col("id")).alias("id"),
         forms.whole_number(F.col("client")).alias("client_id"),
         forms.form_date(F.col("invoice_date")).alias("invoice_date"),
         F.coalesce(recurrence == "monthly", F.lit(False)).alias("monthly"),
         F.coalesce(recurrence == "yearly", F.lit(False)).alias("yearly"),
-    ]
-    for s in SLOTS:
-        cols += [text.clean_text(F.col(f"item{s}")).alias(f"item{s}"), forms.money(F.col(f"price{s}")).alias(f"price{s}")]
-    cols += [
+        *[text.clean_text(F.col(f"item{s}")).alias(f"item{s}") for s in SLOTS],
+        *[forms.parsed_money(F.col(f"price{s}")).alias(f"_m{s}") for s in SLOTS],
         forms.whole_number(F.col("status"), "int").alias("status_id"),
         forms.form_date(F.col("date_paid")).alias("date_paid"),
         forms.whole_number(F.col("method"), "int").alias("method_id"),
         forms.mileage(F.col("mileage")).alias("mileage"),
         text.clean_text(F.col("notes")).alias("notes"),
-    ]
-    typed = raw.select(*cols, *[F.col(f"price{s}").alias(f"_raw_price{s}") for s in SLOTS])
-    checks = [(c, F.col(c).isNull()) for c in ("client_id", "invoice_date", "item1", "price1", "status_id")]
+    )
+    checks = [(c, F.col(c).isNull()) for c in ("client_id", "invoice_date", "item1", "status_id")]
+    checks.append(("price1", F.col("_m1.value").isNull()))
     checks += [(f"item{s}", forms.too_long(F.col(f"item{s}"), TEXT_LIMIT)) for s in SLOTS]
-    checks += [(f"price{s}", forms.money_overflow(F.col(f"_raw_price{s}"))) for s in SLOTS]
-    return typed.withColumn("errors", forms.error_list(*checks)).drop(*[f"_raw_price{s}" for s in SLOTS])
+    checks += [(f"price{s}", F.col(f"_m{s}.overflow")) for s in SLOTS]
+    columns = ["post_id", "action", "id", "client_id", "invoice_date", "monthly", "yearly"]
+    for s in SLOTS:
+        columns += [F.col(f"item{s}"), F.col(f"_m{s}.value").alias(f"price{s}")]
+    columns += ["status_id", "date_paid", "method_id", "mileage", "notes", forms.error_list(*checks).alias("errors")]
+    return parsed.select(*columns)
 
 
 CLIENT_TEXT = ("company", "address1", "address2", "address3", "town", "county", "postcode", "country", "contact",

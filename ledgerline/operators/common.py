@@ -18,6 +18,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread ``df`` over the session's parallelism when it arrives in fewer partitions.
+
+    A small input stored as one file is read by one task; row-heavy work on
+    it (text cleaning, document rendering) then runs on one core. Inputs that
+    already have enough partitions, as large tables always do, are returned
+    unchanged, so no shuffle is added at scale.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *[F.col(c) for c in df.columns[:1]])
+
+
 def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_col: str = "id",
                           buckets: int | None = None) -> DataFrame:
     """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_col`` (unique, not NULL).

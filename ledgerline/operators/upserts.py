@@ -21,6 +21,8 @@ one task. Exact repeated rows count once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,27 +31,36 @@ from ledgerline.operators.common import assign_sequential_ids, bounded_broadcast
 TOUCHED_BROADCAST_LIMIT = 1_000_000
 
 
-def apply_posts(table: DataFrame, posts: DataFrame, start_after: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _keep(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def apply_posts(table: DataFrame, posts: DataFrame, start_after: int,
+                persist: Callable[[DataFrame, str], DataFrame] = _keep) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Return (next table, outcome per post, rejected posts).
 
     ``posts`` holds ``post_id``, ``action``, ``id`` (NULL for a new row),
     ``errors`` and every non-key column of ``table``. ``start_after`` is the
-    high-water mark for new ids.
+    high-water mark for new ids. ``persist(df, name)`` may store an
+    intermediate result and return it read back (a written table), so that
+    the numbered inserts and the per-id events are computed once and shared
+    by the three results.
     """
     value_cols = [c for c in table.columns if c != "id"]
     unique = posts.distinct()
     valid = unique.where(F.size("errors") == 0)
     rejected = unique.where(F.size("errors") > 0)
 
-    inserts = assign_sequential_ids(
-        valid.where((F.col("action") == "save") & F.col("id").isNull()).drop("id"), "post_id", start_after, "id")
+    inserts = persist(assign_sequential_ids(
+        valid.where((F.col("action") == "save") & F.col("id").isNull()).drop("id"), "post_id", start_after, "id"),
+        "inserts")
     born = table.select("id", F.lit(-1).cast("bigint").alias("born")).unionByName(
         inserts.select("id", F.col("post_id").alias("born")))
 
     targeted = valid.where(F.col("id").isNotNull())
     events = targeted.join(born, "id", "inner").where(F.col("post_id") > F.col("born"))
     first_delete = events.where(F.col("action") == "delete").groupBy("id").agg(F.min("post_id").alias("_del"))
-    timed = events.join(first_delete, "id", "left")
+    timed = persist(events.join(first_delete, "id", "left"), "events")
     saves = timed.where((F.col("action") == "save") & (F.col("_del").isNull() | (F.col("post_id") < F.col("_del"))))
     deletes = timed.where((F.col("action") == "delete") & (F.col("post_id") == F.col("_del")))
 
@@ -59,6 +70,7 @@ def apply_posts(table: DataFrame, posts: DataFrame, start_after: int) -> tuple[D
         .unionByName(inserts.select("id", "post_id", *value_cols))
         .unionByName(saves.select("id", "post_id", *value_cols))
     )
+    states = persist(states, "states")
     last = states.groupBy("id").agg(F.max(F.struct("post_id", *value_cols)).alias("_s"))
     finals = last.select("id", *[F.col(f"_s.{c}").alias(c) for c in value_cols])
 
