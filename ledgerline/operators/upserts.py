@@ -27,16 +27,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.common import assign_sequential_ids, bounded_broadcast
+from ledgerline.session import shared_dir
 
 TOUCHED_BROADCAST_LIMIT = 1_000_000
 
 
-def _keep(df: DataFrame, name: str) -> DataFrame:
-    return df
+def checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result with a reliable checkpoint in the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def apply_posts(table: DataFrame, posts: DataFrame, start_after: int,
-                persist: Callable[[DataFrame, str], DataFrame] = _keep) -> tuple[DataFrame, DataFrame, DataFrame]:
+                persist: Callable[[DataFrame, str], DataFrame] = checkpointed) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Return (next table, outcome per post, rejected posts).
 
     ``posts`` holds ``post_id``, ``action``, ``id`` (NULL for a new row),
@@ -47,7 +50,7 @@ def apply_posts(table: DataFrame, posts: DataFrame, start_after: int,
     by the three results.
     """
     value_cols = [c for c in table.columns if c != "id"]
-    unique = posts.distinct()
+    unique = persist(posts.distinct(), "posts")
     valid = unique.where(F.size("errors") == 0)
     rejected = unique.where(F.size("errors") > 0)
 
