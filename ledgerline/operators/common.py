@@ -32,6 +32,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted, *[F.col(c) for c in df.columns[:1]])
 
 
+MAX_ID_BUCKETS = 256
+
+
 def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_col: str = "id",
                           buckets: int | None = None) -> DataFrame:
     """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_col`` (unique, not NULL).
@@ -47,15 +50,13 @@ def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_co
     far (see ``high_water_mark``); deleted ids are never reused.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_ID_BUCKETS))
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n > 1 else []
     key = F.col(order_col)
-    if bounds:
-        bound_arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(bound_arr, lambda b: b < key))
-    else:
-        bucket = F.lit(0)
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(key > F.lit(b), 1).otherwise(0)
     tagged = df.withColumn("_bucket", bucket.cast("int"))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
