@@ -3,9 +3,8 @@
 Documents are built with native string expressions row by row: an invoice
 document needs only its own row (the five line slots are columns), so no
 grouping is involved. Statements need all of a client's lines; they are split
-into one part per client and calendar month, so the largest group is one
-client's invoices of one month, and the parts, read in ``part`` order, form
-the statement newest first.
+into parts of at most a fixed number of lines within one calendar month, and
+the parts, read in ``part`` order, form the statement newest first.
 """
 
 from __future__ import annotations
@@ -108,11 +107,18 @@ def render_invoices(invoices: DataFrame, clients: DataFrame, settings: Settings)
     return rows.select(F.col("id").alias("invoice_id"), invoice_html(settings).alias("html"))
 
 
-def render_statements(invoices: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
+LINES_PER_PART = 500
+
+
+def render_statements(invoices: DataFrame, clients: DataFrame, settings: Settings,
+                      lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """Statement documents as ordered parts: (client_id, file_name, part, html).
 
-    Part 1 carries the heading and the amount due; each part holds one
-    calendar month of lines, newest first; the last part closes the document.
+    Part 1 carries the heading and the amount due; each part holds at most
+    ``lines_per_part`` lines of one calendar month, newest first; the last part
+    closes the document. Lines are numbered inside their month by a sorted
+    (spillable) window, so only bounded chunks are ever collected into a row,
+    however many invoices one client has.
     """
     lines = known_client_invoices(invoices, clients).select(
         "client_id", "id", "invoice_date", "status_id", money.invoice_amount().alias("amount"),
@@ -121,13 +127,16 @@ def render_statements(invoices: DataFrame, clients: DataFrame, settings: Setting
                         F.lit("</td><td style=\"text-align:right\">&pound;"), money.display_amount(F.col("amount")),
                         F.lit("</td><td>"), _esc(F.col("status_text")), F.lit("</td></tr>"))
     month = F.trunc(F.col("invoice_date"), "month")
-    blocks = lines.groupBy("client_id", month.alias("month")).agg(
+    in_month = Window.partitionBy("client_id", "_month").orderBy(F.col("invoice_date").desc(), F.col("id").desc())
+    chunked = lines.withColumn("_month", month).withColumn(
+        "_chunk", F.floor((F.row_number().over(in_month) - 1) / F.lit(lines_per_part)))
+    blocks = chunked.groupBy("client_id", "_month", "_chunk").agg(
         F.sort_array(F.collect_list(F.struct("invoice_date", "id", fragment.alias("f"))), asc=False).alias("_l"),
         money.sum_when(F.col("status_id") == UNPAID, F.col("amount")).alias("_due"))
     per_client = Window.partitionBy("client_id")
-    newest_first = Window.partitionBy("client_id").orderBy(F.col("month").desc())
+    newest_first = Window.partitionBy("client_id").orderBy(F.col("_month").desc(), F.col("_chunk").asc())
     ranked = blocks.select(
-        "client_id", "month", F.array_join(F.transform("_l", lambda x: x["f"]), "").alias("body"),
+        "client_id", F.array_join(F.transform("_l", lambda x: x["f"]), "").alias("body"),
         F.row_number().over(newest_first).alias("part"), F.count(F.lit(1)).over(per_client).alias("_parts"),
         F.sum("_due").over(per_client).alias("due"))
     info = client_columns(clients).select("client_id", "company", "contact")
