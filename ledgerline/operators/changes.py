@@ -48,8 +48,16 @@ def renew_invoices(due: DataFrame, months: int, start_after: int) -> DataFrame:
     return numbered.select("id", "source_id", *[c for c in INVOICE_COLUMNS if c != "id"])
 
 
-def copy_invoices(invoices: DataFrame) -> DataFrame:
-    """Unpaid drafts of every invoice with no id, paid date or method; everything else kept."""
+def renew_selected(invoices: DataFrame, ids: DataFrame, months: int, start_after: int) -> DataFrame:
+    """Renew the invoices whose id is in ``ids`` (a person picks them; renewing twice copies twice)."""
+    chosen = invoices.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
+    return renew_invoices(chosen, months, start_after)
+
+
+def copy_invoices(invoices: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Unpaid drafts of every invoice (or of those in ``ids``) with no id, paid date or method; the rest kept."""
+    if ids is not None:
+        invoices = invoices.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
     return invoices.select(
         F.col("id").alias("source_id"),
         F.lit(None).cast("bigint").alias("id"),
@@ -96,6 +104,20 @@ def delete_post_ids(forms: DataFrame) -> DataFrame:
     return deletes.where(F.col("id").isNotNull() & (F.col("id") != 0)).distinct()
 
 
+def assign_user_clients(user_clients: DataFrame, changes_df: DataFrame) -> DataFrame:
+    """Next user-to-client mapping: each changed user takes the client of their last change.
+
+    ``changes_df`` has ``user_id``, ``client_id`` and an ordering ``seq``; a
+    NULL or 0 client removes the link. Unchanged users keep their row; a user
+    has at most one client.
+    """
+    last = changes_df.groupBy("user_id").agg(F.max(F.struct("seq", "client_id")).alias("_c"))
+    latest = last.select("user_id", F.col("_c.client_id").alias("client_id"))
+    kept = user_clients.join(latest.select("user_id"), "user_id", "left_anti")
+    linked = latest.where(F.col("client_id").isNotNull() & (F.col("client_id") != 0))
+    return kept.select("user_id", "client_id").unionByName(linked)
+
+
 def maintain_expense_types(expense_types: DataFrame, payments: DataFrame, changes: DataFrame,
                            start_after: int) -> tuple[DataFrame, DataFrame]:
     """Apply renames and re-flags, then deletes, then additions to the expense types.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, money, text
-from ledgerline.operators.receivables import CANCELLED, PAID, UNPAID, client_names, known_client_invoices, status_text
+from ledgerline.operators.receivables import CANCELLED, PAID, UNPAID, for_clients, known_client_invoices, status_text
 from ledgerline.settings import Settings
 from ledgerline.sources.tables import method_label
 
@@ -100,8 +100,11 @@ def client_columns(clients: DataFrame) -> DataFrame:
                           "town", "county", "postcode", "email")
 
 
-def render_invoices(invoices: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
-    """(invoice_id, html) for every invoice with a known client and status."""
+def render_invoices(invoices: DataFrame, clients: DataFrame, settings: Settings,
+                    invoice_ids: DataFrame | None = None) -> DataFrame:
+    """(invoice_id, html) for every invoice (or those in ``invoice_ids``) with a known client and status."""
+    if invoice_ids is not None:
+        invoices = invoices.join(invoice_ids.select(F.col(invoice_ids.columns[0]).alias("id")), "id", "left_semi")
     joined = invoices.where(F.col("status_id").isin(UNPAID, PAID, CANCELLED)).join(client_columns(clients), "client_id", "inner")
     rows = joined.withColumn("amount", money.invoice_amount())
     return rows.select(F.col("id").alias("invoice_id"), invoice_html(settings).alias("html"))
@@ -111,7 +114,7 @@ LINES_PER_PART = 500
 
 
 def render_statements(invoices: DataFrame, clients: DataFrame, settings: Settings,
-                      lines_per_part: int = LINES_PER_PART) -> DataFrame:
+                      lines_per_part: int = LINES_PER_PART, client_ids: DataFrame | None = None) -> DataFrame:
     """Statement documents as ordered parts: (client_id, file_name, part, html).
 
     Part 1 carries the heading and the amount due; each part holds at most
@@ -120,7 +123,7 @@ def render_statements(invoices: DataFrame, clients: DataFrame, settings: Setting
     (spillable) window, so only bounded chunks are ever collected into a row,
     however many invoices one client has.
     """
-    lines = known_client_invoices(invoices, clients).select(
+    lines = known_client_invoices(for_clients(invoices, client_ids), clients).select(
         "client_id", "id", "invoice_date", "status_id", money.invoice_amount().alias("amount"),
         status_text(F.col("status_id"), F.col("method_id"), F.col("date_paid")).alias("status_text"))
     fragment = F.concat(F.lit("<tr><td>"), F.col("id").cast("string"), F.lit("</td><td>"), dates.long_date(F.col("invoice_date")),

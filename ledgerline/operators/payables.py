@@ -81,6 +81,16 @@ def paid_in(payments: DataFrame, expense_types: DataFrame, period: dates.Period)
     return payment_details(payments.where(period.contains(F.col("date_paid"))), expense_types)
 
 
+def payment_totals(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Count and sum of ``amount`` over any labelled payment list, optionally per ``by`` columns.
+
+    With no ``by`` this is one row; with ``by=("expense_type_id",)`` or a
+    supplier key it gives every group in one pass (non-expenses included).
+    """
+    grouped = labelled.groupBy(*by) if by else labelled.groupBy()
+    return grouped.agg(F.count(F.lit(1)).alias("payments"), money.total_sum(F.col("amount")).alias("total"))
+
+
 def payment_totals_by_supplier(payments: DataFrame, expense_types: DataFrame, period: dates.Period) -> DataFrame:
     """Count and total per lower-cased supplier of payments paid in the period."""
     rows = paid_in(payments, expense_types, period)
@@ -114,8 +124,14 @@ def expense_type_usage(payments: DataFrame, expense_types: DataFrame) -> DataFra
     ).orderBy("expense_type", "expense_type_id")
 
 
-def supplier_directory(payments: DataFrame) -> DataFrame:
-    """Distinct suppliers ignoring case, with 'X (The)' display names, in directory order."""
+def supplier_directory(payments: DataFrame, exclude: str | None = None) -> DataFrame:
+    """Distinct suppliers ignoring case, with 'X (The)' display names, in directory order.
+
+    ``exclude`` leaves out one supplier (matched ignoring case), as a merge
+    target picker does for the supplier being merged.
+    """
+    if exclude is not None:
+        payments = payments.where(F.lower(F.col("supplier")) != F.lit(exclude.lower()))
     groups = payments.groupBy(F.lower(F.col("supplier")).alias("supplier_key")).agg(F.min("supplier").alias("spelling"))
     return groups.select(
         "supplier_key", text.the_last(F.col("spelling")).alias("display_name"),

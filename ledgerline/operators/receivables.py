@@ -122,12 +122,16 @@ def invoice_details(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def invoice_register(invoices: DataFrame, clients: DataFrame, period: dates.Period) -> DataFrame:
+def invoice_register(invoices: DataFrame, clients: DataFrame, period: dates.Period | None = None,
+                     renewal_list: bool = False) -> DataFrame:
     """An invoice list with client label, email and display phones; orphans stay.
 
-    One left join replaces a lookup per listed invoice.
+    One left join replaces a lookup per listed invoice. The paid date shows
+    only for paid invoices; on a renewal list (``renewal_list``) it shows
+    unless the invoice is cancelled.
     """
-    rows = invoices.where(period.contains(F.col("invoice_date")))
+    rows = invoices if period is None else invoices.where(period.contains(F.col("invoice_date")))
+    shown = F.col("status_id") != CANCELLED if renewal_list else F.col("status_id") == PAID
     joined = rows.join(client_names(clients), "client_id", "left")
     return joined.select(
         "id", "client_id",
@@ -136,7 +140,7 @@ def invoice_register(invoices: DataFrame, clients: DataFrame, period: dates.Peri
         text.display_phone(text.canonical_phone(F.col("telephone"))).alias("telephone"),
         text.display_phone(text.canonical_phone(F.col("mobile"))).alias("mobile"),
         "invoice_date", "status_id",
-        F.when(F.col("status_id") == PAID, F.col("date_paid")).alias("shown_date_paid"),
+        F.when(shown, F.col("date_paid")).alias("shown_date_paid"),
         money.invoice_amount().alias("amount"),
     ).orderBy(F.col("id").desc())
 
@@ -158,9 +162,16 @@ def status_text(status_id: Column, method_id: Column, date_paid: Column) -> Colu
     return F.when(status_id == PAID, paid).otherwise(status_label(status_id))
 
 
-def statement_lines(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """Statement lines for every client, newest invoice date first."""
-    joined = known_client_invoices(invoices, clients)
+def for_clients(invoices: DataFrame, client_ids: DataFrame | None) -> DataFrame:
+    """Invoices of the clients in ``client_ids`` (one column), or all when it is None."""
+    if client_ids is None:
+        return invoices
+    return invoices.join(client_ids.select(F.col(client_ids.columns[0]).alias("client_id")), "client_id", "left_semi")
+
+
+def statement_lines(invoices: DataFrame, clients: DataFrame, client_ids: DataFrame | None = None) -> DataFrame:
+    """Statement lines for every client (or those in ``client_ids``), newest invoice date first."""
+    joined = known_client_invoices(for_clients(invoices, client_ids), clients)
     return joined.select(
         "client_id", F.col("id").alias("invoice_id"), "invoice_date",
         dates.long_date(F.col("invoice_date")).alias("long_date"),
@@ -169,7 +180,7 @@ def statement_lines(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     ).orderBy("client_id", F.col("invoice_date").desc(), F.col("invoice_id").desc())
 
 
-def statement_totals(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+def statement_totals(invoices: DataFrame, clients: DataFrame, client_ids: DataFrame | None = None) -> DataFrame:
     """Per client: due (unpaid), paid and cancelled sums.
 
     Invoices are pre-aggregated per client before the join, so the join moves
@@ -177,6 +188,7 @@ def statement_totals(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     of invoices is combined map-side.
     """
     amount = money.invoice_amount()
+    invoices = for_clients(invoices, client_ids)
     per_client = invoices.where(known_status(F.col("status_id"))).groupBy("client_id").agg(
         money.sum_when(F.col("status_id") == UNPAID, amount).alias("due"),
         money.sum_when(F.col("status_id") == PAID, amount).alias("paid"),

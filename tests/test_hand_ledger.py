@@ -163,3 +163,37 @@ def test_aged_debt_bands_add_up(ledger):
         Decimal("0.00"), Decimal("300.00"), Decimal("1400.00"))
     assert r3["total_due"] == Decimal("1700.00") and r3["oldest_days"] == 91
     assert 99 not in rows
+
+
+def test_user_client_assignment(spark):
+    current = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "user_id bigint, client_id bigint")
+    changes_df = spark.createDataFrame([(2, 21, 1), (2, 22, 2), (3, 0, 1), (4, None, 1), (5, 50, 1)],
+                                       "user_id bigint, client_id bigint, seq bigint")
+    got = sorted(tuple(r) for r in changes.assign_user_clients(current, changes_df).collect())
+    assert got == [(1, 10), (2, 22), (5, 50)]
+
+
+def test_renew_selected_twice_makes_two_copies(ledger, spark):
+    picked = spark.createDataFrame([(8,), (8,)], "id bigint")
+    rows = changes.renew_selected(ledger.invoices, picked, 12, 11).collect()
+    assert [(r["id"], r["invoice_date"]) for r in rows] == [(12, dt.date(2024, 7, 31))]
+    twice = changes.renew_selected(ledger.invoices.unionByName(ledger.invoices.where("id = 8").withColumn("id", F.lit(12).cast("bigint"))),
+                                   spark.createDataFrame([(8,), (12,)], "id bigint"), 12, 12).collect()
+    assert sorted(r["id"] for r in twice) == [13, 14]
+
+
+def test_generic_payment_totals_and_directory_exclusion(ledger):
+    labelled = payables.payment_details(ledger.payments, ledger.expense_types)
+    one = payables.payment_totals(labelled).first()
+    assert (one["payments"], one["total"]) == (6, Decimal("2175.25"))
+    per_type = {r["expense_type_id"]: r["total"] for r in payables.payment_totals(labelled, ("expense_type_id",)).collect()}
+    assert per_type == {1: Decimal("1000.25"), 7: Decimal("125.00"), 13: Decimal("800.00"), 3: Decimal("250.00")}
+    names = [r["display_name"] for r in payables.supplier_directory(ledger.payments, exclude="acme").collect()]
+    assert names == ["Bench Shop (The)", "Ghost", "Owner"]
+
+
+def test_statements_for_selected_clients(ledger, spark):
+    picked = spark.createDataFrame([(2,)], "client_id bigint")
+    assert {r["client_id"] for r in receivables.statement_lines(ledger.invoices, ledger.clients, picked).collect()} == {2}
+    totals = receivables.statement_totals(ledger.invoices, ledger.clients, picked).collect()
+    assert [(r["client_id"], r["due"]) for r in totals] == [(2, Decimal("175.00"))]
