@@ -17,7 +17,7 @@ from ledgerline.functions import dates, money
 from ledgerline.operators.payables import expense_dimension, payment_details
 from ledgerline.operators.receivables import PAID, UNPAID
 from ledgerline.settings import Settings
-from ledgerline.sources.tables import CAPITAL_TYPE, DIVIDEND_TYPE, known_method
+from ledgerline.sources.tables import CAPITAL_TYPE, DIVIDEND_TYPE, known_method, method_label
 
 INCOME, SPEND = "income", "spend"
 
@@ -194,3 +194,51 @@ def ledger_quality_report(invoices: DataFrame, clients: DataFrame, payments: Dat
     inv_rows = inv_counts.unpivot([], INVOICE_CHECKS, "check_name", "failing_rows")
     pay_rows = pay_counts.unpivot([], PAYMENT_CHECKS, "check_name", "failing_rows")
     return inv_rows.unionByName(pay_rows).select("check_name", F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"))
+
+
+def receipts_by_method(invoices: DataFrame, settings: Settings) -> DataFrame:
+    """Money received per payment method and fiscal year of the paid date, for bank reconciliation.
+
+    Paid invoices with a paid date count; a missing or unknown method is
+    reported as its own NULL method group so that the totals reconcile.
+    """
+    paid = invoices.where((F.col("status_id") == PAID) & F.col("date_paid").isNotNull())
+    fy = dates.fiscal_year(F.col("date_paid"), settings)
+    per = paid.groupBy(fy.alias("fiscal_year"), F.col("method_id")).agg(
+        F.count(F.lit(1)).alias("receipts"), money.total_sum(money.invoice_amount()).alias("received"))
+    return per.select("fiscal_year", dates.fiscal_label(F.col("fiscal_year")).alias("label"), "method_id",
+                      method_label(F.col("method_id")).alias("method"), "receipts", "received")
+
+
+def expense_breakdown(payments: DataFrame, expense_types: DataFrame, settings: Settings) -> DataFrame:
+    """Spend per expense type and fiscal year of the bill date, with the capital allowance.
+
+    ``allowable`` is what the profit-and-loss figure counts for the type:
+    0.18 of capital, the full amount of other expenses, and nothing for
+    non-expense types such as dividends or loans.
+    """
+    fy = dates.fiscal_year(F.col("invoice_date"), settings)
+    rows = payment_details(payments, expense_types)
+    per = rows.groupBy(fy.alias("fiscal_year"), "expense_type_id", "expense_type", "is_expense").agg(
+        F.count(F.lit(1)).alias("payments"), money.total_sum(F.col("amount")).alias("total"))
+    allowable = (F.when(~F.col("is_expense"), F.lit(0))
+                 .when(F.col("expense_type_id") == CAPITAL_TYPE, money.capital_allowance(F.col("total")))
+                 .otherwise(F.col("total"))).cast(money.TOTAL4)
+    return per.select("fiscal_year", "expense_type_id", "expense_type", "is_expense", "payments", "total",
+                      allowable.alias("allowable"))
+
+
+def top_clients_by_revenue(invoices: DataFrame, clients: DataFrame, settings: Settings, top: int = 10) -> DataFrame:
+    """The ``top`` known clients by invoiced revenue (status 1 or 2) in the current fiscal year to date.
+
+    Revenue is aggregated per client first (partial aggregates), so only one
+    row per client reaches the final top-k; ties go to the smaller client id.
+    """
+    year = dates.current_fiscal_period(settings)
+    window = dates.Period(year.start, settings.as_of)
+    rows = invoices.where(F.col("status_id").isin(UNPAID, PAID) & window.contains(F.col("invoice_date")))
+    per_client = rows.groupBy("client_id").agg(F.count(F.lit(1)).alias("invoices"),
+                                               money.total_sum(money.invoice_amount()).alias("revenue"))
+    named = per_client.join(clients.select(F.col("id").alias("client_id"), "company", "contact"), "client_id", "inner")
+    return named.select("client_id", F.coalesce("company", "contact").alias("client"), "invoices", "revenue").orderBy(
+        F.col("revenue").desc(), F.col("client_id").asc()).limit(top)

@@ -202,3 +202,51 @@ UNION ALL SELECT 'invoices', 20, count(*) FROM invoices
 UNION ALL SELECT 'payments', 10, count(*) FROM payments
 UNION ALL SELECT 'expense_types', 3, count(*) FROM expense_types
 """
+
+
+def receipts_by_method_and_fiscal_year(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Money received per payment method and fiscal year of the paid date."""
+    return reports.receipts_by_method(read_table(spark, root, "invoices"), settings)
+
+
+RECEIPTS_BY_METHOD_AND_FISCAL_YEAR_SQL = f"""
+SELECT CAST({sql.fiscal_year('date_paid')} AS INT) AS fiscal_year,
+       CAST({sql.fiscal_year('date_paid')} AS VARCHAR) || '/' || CAST({sql.fiscal_year('date_paid')} + 1 AS VARCHAR) AS label,
+       method_id, {sql.method('method_id')} AS method, count(*) AS receipts,
+       CAST(sum({sql.AMOUNT}) AS DECIMAL(38, 2)) AS received
+FROM invoices WHERE status_id = 2 AND date_paid IS NOT NULL GROUP BY ALL
+"""
+
+
+def expense_breakdown_by_fiscal_year(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Spend per expense type and fiscal year with the capital allowance applied."""
+    ledger = load_ledger(spark, root, settings)
+    return reports.expense_breakdown(ledger.payments, ledger.expense_types, settings)
+
+
+EXPENSE_BREAKDOWN_BY_FISCAL_YEAR_SQL = f"""
+WITH g AS (
+    SELECT CAST({sql.fiscal_year('p.invoice_date')} AS INT) AS fiscal_year, p.expense_type_id, t.expense_type, t.is_expense,
+           count(*) AS payments, CAST(sum(p.amount) AS DECIMAL(38, 2)) AS total
+    FROM payments p JOIN expense_types t ON t.id = p.expense_type_id WHERE p.method_id BETWEEN 1 AND 7
+    GROUP BY ALL
+)
+SELECT *, CAST(CASE WHEN NOT is_expense THEN 0 WHEN expense_type_id = 1 THEN total * 0.18 ELSE total END AS DECIMAL(38, 4))
+          AS allowable
+FROM g
+"""
+
+
+def top_clients_by_revenue(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS, top: int = 10) -> DataFrame:
+    """The ten known clients with the most invoiced revenue this fiscal year to date."""
+    ledger = load_ledger(spark, root, settings)
+    return reports.top_clients_by_revenue(ledger.invoices, ledger.clients, settings, top)
+
+
+TOP_CLIENTS_BY_REVENUE_SQL = f"""
+SELECT i.client_id, coalesce(c.company, c.contact) AS client, count(*) AS invoices,
+       CAST(sum({sql.AMOUNT}) AS DECIMAL(38, 2)) AS revenue
+FROM invoices i JOIN billing_clients c ON c.id = i.client_id
+WHERE i.status_id IN (1, 2) AND i.invoice_date BETWEEN DATE '2026-04-06' AND DATE '2026-06-15'
+GROUP BY ALL ORDER BY revenue DESC, client_id LIMIT 10
+"""
