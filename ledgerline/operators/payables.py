@@ -36,10 +36,6 @@ def payment_details(payments: DataFrame, expense_types: DataFrame) -> DataFrame:
     return joined.withColumn("method", method_label(F.col("method_id")))
 
 
-def _labelled(df: DataFrame) -> DataFrame:
-    return df.select(*LABELLED)
-
-
 def payment_order(df: DataFrame) -> DataFrame:
     """Method code, then newest paid date, newest bill date, then id."""
     return df.orderBy(F.col("method_id").asc(), F.col("date_paid").desc(), F.col("invoice_date").desc(), F.col("id").asc())
@@ -191,7 +187,3 @@ def approx_distinct_suppliers(payments: DataFrame, settings: Settings, rsd: floa
     fy = dates.fiscal_year(F.col("invoice_date"), settings)
     return payments.groupBy(fy.alias("fiscal_year")).agg(
         F.approx_count_distinct(F.lower(F.col("supplier")), rsd).cast("double").alias("suppliers"))
-
-
-def strip_and_squeeze(col: Column) -> Column:
-    return text.squeeze(col)

@@ -20,10 +20,6 @@ UNPAID, PAID, CANCELLED = 1, 2, 3
 SUMMARY = ["id", "client_id", "invoice_date", "date_paid", "amount"]
 
 
-def with_amount(invoices: DataFrame) -> DataFrame:
-    return invoices.withColumn("amount", money.invoice_amount())
-
-
 def recurrence(monthly: Column, yearly: Column) -> Column:
     """'monthly' wins over 'yearly'; neither gives NULL."""
     return F.when(monthly, F.lit("monthly")).when(yearly, F.lit("yearly"))

@@ -15,10 +15,6 @@ TABLE_NAMES = [
 ]
 
 
-def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(root: str, statement: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -197,3 +197,22 @@ def test_statements_for_selected_clients(ledger, spark):
     assert {r["client_id"] for r in receivables.statement_lines(ledger.invoices, ledger.clients, picked).collect()} == {2}
     totals = receivables.statement_totals(ledger.invoices, ledger.clients, picked).collect()
     assert [(r["client_id"], r["due"]) for r in totals] == [(2, Decimal("175.00"))]
+
+
+def test_country_names_from_a_downloaded_file(spark, scratch):
+    import json
+    import os
+
+    from ledgerline.sources.countries import attach_countries, read_country_file
+
+    path = os.path.join(scratch, "countries.json")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(json.dumps({"GB": "United Kingdom", "CI": "Côte d'Ivoire"}))
+    pairs = {r["country_code"]: r["country"] for r in read_country_file(spark, path).collect()}
+    assert pairs == {"GB": "United Kingdom", "CI": "Côte d'Ivoire"}
+    clients = spark.createDataFrame([(1, "GB"), (2, "gb"), (3, None), (4, "CI")], "id bigint, country string")
+    feed = spark.createDataFrame([(dt.datetime(2024, 1, 1), json.dumps({"GB": "Old name"})),
+                                  (dt.datetime(2025, 1, 1), json.dumps({"GB": "United Kingdom", "CI": "Côte d'Ivoire"}))],
+                                 "fetched_at timestamp, body string")
+    got = {r["id"]: r["country_name"] for r in attach_countries(clients, feed).collect()}
+    assert got == {1: "United Kingdom", 2: None, 3: None, 4: "Côte d'Ivoire"}
