@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_PROBED: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when a bounded probe proves it has at most ``max_rows`` rows.
 
     The probe reads at most ``max_rows + 1`` rows. Above the bound the frame is
     returned unchanged and Spark plans a shuffle join (or adaptive execution
-    picks a broadcast from measured sizes).
+    picks a broadcast from measured sizes). The answer is remembered per
+    logical plan (``semanticHash``), which is safe because stored tables are
+    immutable; a frame derived from anything else is probed afresh.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _PROBED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _PROBED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def spread(df: DataFrame) -> DataFrame:

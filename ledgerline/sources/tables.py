@@ -207,9 +207,24 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, name)
 
 
+_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of one ledger table stored under ``root``."""
-    raw = spark.read.format(fmt).load(table_path(root, name, fmt))
+    """Typed scan of one ledger table stored under ``root``.
+
+    The stored schema of a path is inferred once per process and then passed to
+    the reader, which skips the file listing and footer reads of inference.
+    Stored tables are immutable (every job writes new versions to new paths),
+    so a path's schema does not change under a running process.
+    """
+    path = table_path(root, name, fmt)
+    known = _STORED_SCHEMAS.get((fmt, path))
+    if known is None:
+        raw = spark.read.format(fmt).load(path)
+        _STORED_SCHEMAS[(fmt, path)] = raw.schema
+    else:
+        raw = spark.read.format(fmt).schema(known).load(path)
     return conform(raw, TABLES[name])
 
 
