@@ -74,3 +74,22 @@ def reminder_run(invoices: DataFrame, clients: DataFrame, settings: Settings) ->
         text.recipients(F.col("email"), settings.operator_email).alias("recipients"),
         subject(st, F.col("id"), settings).alias("subject"), (st != "current").alias("high_priority"),
         invoice_html(settings).alias("body"))
+
+
+def build_outbox(invoices: DataFrame, clients: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
+    """One message per requested (invoice_id, is_copy) for invoices with a known client and status.
+
+    Stage, subject and priority follow ``classify_invoices``. An original goes
+    to the client's addresses, or to the operator when the client has none; a
+    copy always goes to the operator. The body is the invoice document. Nothing
+    is sent: the result is written as an outbox table.
+    """
+    wanted = requests.select(F.col("invoice_id").alias("id"), F.coalesce(F.col("is_copy"), F.lit(False)).alias("is_copy")).distinct()
+    rows = _with_client(invoices.join(wanted, "id", "inner"), clients, (UNPAID, PAID, CANCELLED))
+    rows = rows.withColumn("_late", days_late(settings)).withColumn("amount", money.invoice_amount())
+    st = stage(F.col("status_id"), F.col("_late"))
+    to = F.when(F.col("is_copy"), F.array(F.lit(settings.operator_email))).otherwise(
+        text.recipients(F.col("email"), settings.operator_email))
+    return rows.select(
+        F.col("id").alias("invoice_id"), "is_copy", to.alias("recipients"), subject(st, F.col("id"), settings).alias("subject"),
+        st.isin("final_notice", "overdue").alias("high_priority"), invoice_html(settings).alias("body"))

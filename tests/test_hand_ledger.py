@@ -216,3 +216,33 @@ def test_country_names_from_a_downloaded_file(spark, scratch):
                                  "fetched_at timestamp, body string")
     got = {r["id"]: r["country_name"] for r in attach_countries(clients, feed).collect()}
     assert got == {1: "United Kingdom", 2: None, 3: None, 4: "Côte d'Ivoire"}
+
+
+def test_outbox_for_requested_messages(ledger, spark):
+    requests = spark.createDataFrame([(7, False), (7, True), (2, False), (10, False), (2, False)],
+                                     "invoice_id bigint, is_copy boolean")
+    rows = {(r["invoice_id"], r["is_copy"]): r for r in reminders.build_outbox(
+        ledger.invoices, ledger.clients, requests, H.SETTINGS).collect()}
+    assert set(rows) == {(7, False), (7, True), (2, False)}
+    assert rows[(7, False)]["recipients"] == ["a@example.com", "b@example.com"]
+    assert rows[(7, True)]["recipients"] == [H.SETTINGS.operator_email]
+    assert rows[(7, False)]["subject"] == "FOR YOUR IMMEDIATE ATTENTION" and rows[(7, False)]["high_priority"]
+    assert rows[(2, False)]["subject"] == f"Receipt 2 from {H.SETTINGS.business_name}"
+
+
+def test_older_tables_get_column_defaults_and_seeds(spark, scratch):
+    import os
+
+    from ledgerline.sources.tables import load_ledger, read_table
+
+    old = spark.createDataFrame([(1, 5, dt.date(2024, 1, 1), "Work", Decimal("10.00"))],
+                                "id bigint, client_id bigint, invoice_date date, item1 string, price1 decimal(10,2)")
+    old.write.parquet(os.path.join(scratch, "invoices.parquet"))
+    row = read_table(spark, scratch, "invoices").first()
+    assert (row["monthly"], row["yearly"], row["status_id"], row["mileage"], row["price2"]) == (False, False, 1, 0, None)
+    for name, cols in (("billing_clients", "id bigint, contact string"), ("payments", "id bigint, supplier string"),
+                       ("expense_types", "id int, expense_type string, is_expense boolean")):
+        spark.createDataFrame([], cols).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    seeded = load_ledger(spark, scratch, seed_if_empty=True).expense_types
+    flags = {r["id"]: r["is_expense"] for r in seeded.collect()}
+    assert len(flags) == 23 and flags[3] is False and flags[13] is False and flags[1] is True
