@@ -136,3 +136,8 @@ def long_date(day: Column) -> Column:
         .otherwise(F.lit("th"))
     )
     return F.concat(d.cast("string"), suffix, F.lit(" "), F.date_format(day, "MMMM yyyy"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

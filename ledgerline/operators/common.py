@@ -58,7 +58,9 @@ def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_co
     far (see ``high_water_mark``); deleted ids are never reused.
     """
     spark = df.sparkSession
-    n = max(1, min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_ID_BUCKETS))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    default = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    n = max(1, min(buckets or default, MAX_ID_BUCKETS))
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n > 1 else []
     key = F.col(order_col)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import money, orders
+from ledgerline.functions import dates, money, orders
 from ledgerline.operators.receivables import UNPAID
 
 BATCH_ORDER = ("event_ts", "order_id")
@@ -40,7 +40,7 @@ def settlements(invoices: DataFrame, events: DataFrame, order: tuple = BATCH_ORD
     """One row per unpaid invoice named by a counting event: the winning order, paid date and method."""
     unpaid = invoices.where(F.col("status_id") == UNPAID).select(F.col("id").alias("invoice_id"))
     won = winning_events(events, order).join(unpaid, "invoice_id", "left_semi")
-    return won.select("invoice_id", "order_id", F.to_date(F.col("event_ts")).alias("date_paid"),
+    return won.select("invoice_id", "order_id", dates.utc_date(F.col("event_ts")).alias("date_paid"),
                       orders.gateway_method(F.col("gateway")).alias("method_id"))
 
 

@@ -141,3 +141,15 @@ def test_recipients(spark):
 def test_slug():
     assert text.slug("Harbour Lane Bookkeeping") == "harbour-lane-bookkeeping"
     assert text.slug("Birch & Co.") == "birch-co"
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    stamps = spark.createDataFrame([("2024-03-31 23:30:00",), ("2024-04-01 00:30:00",)], "t string").select(
+        F.to_timestamp("t").alias("t"))
+    before = [r["d"] for r in stamps.select(dates.utc_date(F.col("t")).alias("d")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = [r["d"] for r in stamps.select(dates.utc_date(F.col("t")).alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == [dt.date(2024, 3, 31), dt.date(2024, 4, 1)]
