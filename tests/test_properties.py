@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import hand_ledger as H
 from ledgerline.operators import changes, documents, models, payables, receivables, settlement
+from ledgerline.operators import reports as reports_ops
 from ledgerline.operators.common import assign_sequential_ids
 from ledgerline.plans import exports as export_jobs
 from ledgerline.plans import payables as payable_jobs
@@ -223,3 +224,35 @@ def test_late_payment_risk_ranks_late_clients_higher(spark):
     slow = [r["late_risk"] for r in scored if r["client_id"] > 5]
     fast = [r["late_risk"] for r in scored if r["client_id"] <= 5]
     assert min(slow) > max(fast)
+
+
+def test_approximate_quantiles_are_within_rank_tolerance(spark, data_dir):
+    import math
+
+    invoices = read_table(spark, os.path.join(data_dir, "sf0.01"), "invoices")
+    got = {r["client_id"]: r for r in reports_ops.approx_days_to_pay_quantiles(invoices).collect()}
+    paid = invoices.where("status_id = 2 AND date_paid IS NOT NULL").select(
+        "client_id", F.datediff("date_paid", "invoice_date").alias("d")).collect()
+    by_client: dict = {}
+    for r in paid:
+        by_client.setdefault(r["client_id"], []).append(r["d"])
+    assert set(got) == set(by_client)
+    for client, days in by_client.items():
+        days.sort()
+        n = len(days)
+        tolerance = max(1, math.floor(0.01 * n))
+        assert got[client]["paid_invoices"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(days) if v == got[client][col]]
+            assert ranks and min(abs(rank - exact) for rank in ranks) <= tolerance
+
+
+def test_approximate_distinct_suppliers_within_five_percent(spark, data_dir):
+    payments = read_table(spark, os.path.join(data_dir, "sf0.01"), "payments")
+    got = {r["fiscal_year"]: r["suppliers"] for r in payables.approx_distinct_suppliers(payments, DEFAULT_SETTINGS).collect()}
+    from ledgerline.functions import dates as date_fns
+    exact = {r["fy"]: r["n"] for r in payments.groupBy(date_fns.fiscal_year(F.col("invoice_date"), DEFAULT_SETTINGS).alias("fy")).agg(
+        F.countDistinct(F.lower("supplier")).alias("n")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[y] - exact[y]) <= 0.05 * exact[y] for y in exact)
