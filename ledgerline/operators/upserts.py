@@ -16,7 +16,9 @@ Posts apply in ``post_id`` order. Read one id at a time, that order means:
 All of this is joins and grouped aggregates keyed by id. The final state of
 an id is the ``max`` of a (post_id, values) struct, a partial aggregate, so an
 id with a very long history is combined map-side instead of being sorted in
-one task. Exact repeated rows count once.
+one task. The sets of touched ids are joined without a hint: adaptive
+execution measures them at run time and broadcasts them when they are small.
+Exact repeated rows count once.
 """
 
 from __future__ import annotations
@@ -26,12 +28,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.common import assign_sequential_ids, bounded_broadcast
+from ledgerline.operators.common import assign_sequential_ids
 from ledgerline.session import shared_dir
 
-TOUCHED_BROADCAST_LIMIT = 1_000_000
-
-
 def checkpointed(df: DataFrame, name: str) -> DataFrame:
     """Store an intermediate result with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
@@ -69,7 +68,7 @@ def apply_posts(table: DataFrame, posts: DataFrame, start_after: int,
 
     states = (
         table.select("id", F.lit(-1).cast("bigint").alias("post_id"), *value_cols)
-        .join(bounded_broadcast(saves.select("id").distinct(), TOUCHED_BROADCAST_LIMIT), "id", "left_semi")
+        .join(saves.select("id").distinct(), "id", "left_semi")
         .unionByName(inserts.select("id", "post_id", *value_cols))
         .unionByName(saves.select("id", "post_id", *value_cols))
     )
@@ -77,7 +76,7 @@ def apply_posts(table: DataFrame, posts: DataFrame, start_after: int,
     last = states.groupBy("id").agg(F.max(F.struct("post_id", *value_cols)).alias("_s"))
     finals = last.select("id", *[F.col(f"_s.{c}").alias(c) for c in value_cols])
 
-    touched = bounded_broadcast(states.select("id").union(deletes.select("id")).distinct(), TOUCHED_BROADCAST_LIMIT)
+    touched = states.select("id").union(deletes.select("id")).distinct()
     untouched = table.join(touched, "id", "left_anti")
     gone = deletes.select("id")
     next_table = untouched.unionByName(finals.join(gone, "id", "left_anti")).select(*table.columns)

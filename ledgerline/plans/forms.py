@@ -1,9 +1,9 @@
 """Form-post jobs: clean and validate raw posts, or apply them to a ledger table.
 
-An ingest run writes, under a new run folder: the cleaned posts (so the
-lineage of the cleaning is cut before ids are assigned), the next version of
-the table, one outcome per post, and the quarantine of rejected posts with
-their errors. The stored table is never overwritten, so a rerun after a stop
+An ingest run writes, under a new run folder: the distinct cleaned posts and
+the staged intermediates (so the lineage of the cleaning is cut before ids are
+assigned), the next version of the table, one outcome per post, and the
+quarantine of rejected posts with their errors. The stored table is never overwritten, so a rerun after a stop
 starts from the same input and gives the same table.
 """
 
@@ -43,9 +43,8 @@ def clean_payment_forms(spark: SparkSession, root: str, settings: Settings = DEF
 
 def ingest(table: DataFrame, cleaned: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply cleaned posts to ``table``; write and return (table, outcomes, quarantine)."""
-    stored_posts = write_table(cleaned, folder, "posts")
     next_table, outcomes, rejected = apply_posts(
-        table, stored_posts, high_water_mark(table), lambda df, name: write_table(df, folder, f"stage_{name}"))
+        table, cleaned, high_water_mark(table), lambda df, name: write_table(df, folder, f"stage_{name}"))
     return (write_table(next_table, folder, "table"), write_table(outcomes, folder, "outcomes"),
             write_table(rejected, folder, "quarantine"))
 
