@@ -25,18 +25,23 @@ def invoice_amount(prefix: str = "") -> Column:
     """price1 + ... + price5 with NULL prices counted as 0."""
     total = None
     for slot in PRICE_SLOTS:
-        p = F.coalesce(F.col(f"{prefix}price{slot}"), F.lit(Decimal("0.00")).cast("decimal(10,2)"))
+        p = F.coalesce(F.col(f"{prefix}price{slot}"), F.lit(Decimal("0.00")))
         total = p if total is None else total + p
-    return total.cast(AMOUNT)
+    return total.cast(AMOUNT_NAME)
+
+
+AMOUNT_NAME = AMOUNT.simpleString()
+TOTAL_NAME = TOTAL.simpleString()
+TOTAL4_NAME = TOTAL4.simpleString()
 
 
 def zero(dtype: T.DecimalType = TOTAL) -> Column:
-    return F.lit(Decimal("0")).cast(dtype)
+    return F.lit(Decimal("0")).cast(dtype.simpleString())
 
 
 def total_sum(value: Column) -> Column:
     """Sum as decimal(38,2), 0 when nothing is summed."""
-    return F.coalesce(F.sum(value.cast(TOTAL)), zero(TOTAL)).cast(TOTAL)
+    return F.coalesce(F.sum(value.cast(TOTAL_NAME)), zero(TOTAL)).cast(TOTAL_NAME)
 
 
 def sum_when(condition: Column, value: Column) -> Column:
@@ -45,12 +50,12 @@ def sum_when(condition: Column, value: Column) -> Column:
 
 
 def capital_allowance(total_capital: Column) -> Column:
-    return (total_capital * F.lit(CAPITAL_ALLOWANCE_RATE)).cast(TOTAL4)
+    return (total_capital * F.lit(CAPITAL_ALLOWANCE_RATE)).cast(TOTAL4_NAME)
 
 
 def plain_amount(value: Column) -> Column:
     """Two decimals, no thousands separator, leading minus if negative: '1400.00'."""
-    return F.round(value, 2).cast(T.DecimalType(38, 2)).cast("string")
+    return F.round(value, 2).cast(TOTAL_NAME).cast("string")
 
 
 def display_amount(value: Column) -> Column:

@@ -110,7 +110,7 @@ def payment_totals_by_expense_type(payments: DataFrame, expense_types: DataFrame
 def expense_type_usage(payments: DataFrame, expense_types: DataFrame) -> DataFrame:
     """For every type: all-time payment count and sum; unused types are deletable with a NULL sum."""
     usage = payments.groupBy(F.col("expense_type_id")).agg(
-        F.count(F.lit(1)).alias("payments"), F.sum(F.col("amount").cast(money.TOTAL)).cast(money.TOTAL).alias("total"))
+        F.count(F.lit(1)).alias("payments"), F.sum(F.col("amount").cast(money.TOTAL_NAME)).cast(money.TOTAL_NAME).alias("total"))
     types = expense_types.select(F.col("id").alias("expense_type_id"), "expense_type", "is_expense")
     joined = types.join(usage, "expense_type_id", "left")
     return joined.select(

@@ -33,7 +33,7 @@ def _fact_rows(invoices: DataFrame, payments: DataFrame, expense_types: DataFram
         F.lit(None).cast("int").alias("expense_type_id"), F.lit(None).cast("boolean").alias("is_expense"),
         *[e.alias(n) for n, e in extra.items()])
     pay = payment_details(payments, expense_types).select(
-        F.lit(SPEND).alias("kind"), F.col("amount").cast(money.AMOUNT).alias("amount"),
+        F.lit(SPEND).alias("kind"), F.col("amount").cast(money.AMOUNT_NAME).alias("amount"),
         "expense_type_id", "is_expense", *[e.alias(n) for n, e in extra.items()])
     return inv.unionByName(pay)
 
@@ -54,11 +54,11 @@ def _pnl_measures() -> list[Column]:
 
 def _pnl_columns() -> list[Column]:
     allowance = money.capital_allowance(F.col("total_capital"))
-    expenses = (allowance + F.col("_other_expenses")).cast(money.TOTAL4)
+    expenses = (allowance + F.col("_other_expenses")).cast(money.TOTAL4_NAME)
     return [
         F.col("total_invoices"), F.col("total_capital"), allowance.alias("capital_allowance"),
         expenses.alias("total_expenses"), F.col("total_dividends"),
-        (F.col("total_invoices") - expenses).cast(money.TOTAL4).alias("net_profit"),
+        (F.col("total_invoices") - expenses).cast(money.TOTAL4_NAME).alias("net_profit"),
     ]
 
 
@@ -124,7 +124,7 @@ def aged_debt_by_client(invoices: DataFrame, clients: DataFrame, settings: Setti
         F.max("_late").alias("oldest_days"),
     )
     known = per_client.join(_known_clients(clients), "client_id", "left_semi")
-    total = (F.col("current_due") + F.col("overdue_due") + F.col("final_notice_due")).cast(money.TOTAL)
+    total = (F.col("current_due") + F.col("overdue_due") + F.col("final_notice_due")).cast(money.TOTAL_NAME)
     return known.select("client_id", "current_due", "overdue_due", "final_notice_due",
                         total.alias("total_due"), F.col("oldest_days").cast("int"))
 
@@ -223,7 +223,7 @@ def expense_breakdown(payments: DataFrame, expense_types: DataFrame, settings: S
         F.count(F.lit(1)).alias("payments"), money.total_sum(F.col("amount")).alias("total"))
     allowable = (F.when(~F.col("is_expense"), F.lit(0))
                  .when(F.col("expense_type_id") == CAPITAL_TYPE, money.capital_allowance(F.col("total")))
-                 .otherwise(F.col("total"))).cast(money.TOTAL4)
+                 .otherwise(F.col("total"))).cast(money.TOTAL4_NAME)
     return per.select("fiscal_year", "expense_type_id", "expense_type", "is_expense", "payments", "total",
                       allowable.alias("allowable"))
 

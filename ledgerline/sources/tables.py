@@ -191,13 +191,15 @@ def schema_of(name: str) -> T.StructType:
 
 def conform(df: DataFrame, columns: list) -> DataFrame:
     """Cast to the declared types, in declared order, filling absent columns with defaults."""
-    present = set(df.columns)
+    stored = {f.name: f.dataType for f in df.schema.fields}
     out: list[Column] = []
     for name, dtype, default in columns:
-        if name in present:
-            out.append(F.col(name).cast(dtype).alias(name))
+        if name in stored and stored[name] == dtype:
+            out.append(F.col(name))
+        elif name in stored:
+            out.append(F.col(name).cast(dtype.simpleString()).alias(name))
         else:
-            out.append(F.lit(default).cast(dtype).alias(name))
+            out.append(F.lit(default).cast(dtype.simpleString()).alias(name))
     return df.select(*out)
 
 
