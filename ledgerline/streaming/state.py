@@ -59,11 +59,16 @@ class VersionedState:
         row.write.mode("append").parquet(self.log_path)
 
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        """Every committed batch part of an append-style table (a replayed batch counts once)."""
+        """Every committed batch part of an append-style table (a replayed batch counts once).
+
+        The parts are read together through partition discovery (``batch=N``
+        folders) and kept only for batches the log records as committed, so a
+        batch that failed half-way is never read.
+        """
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], schema)
-        done = sorted({r["batch_id"] for r in log.where(F.col("table_name") == name).select("batch_id").collect()})
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.path(name, b) for b in done])
+        committed = log.where(F.col("table_name") == name).select(F.col("batch_id").alias("batch")).distinct()
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        parts = self.spark.read.schema(with_batch).parquet(os.path.join(self.folder, name))
+        return parts.join(committed, "batch", "left_semi").drop("batch")
