@@ -256,3 +256,15 @@ def test_approximate_distinct_suppliers_within_five_percent(spark, data_dir):
         F.countDistinct(F.lower("supplier")).alias("n")).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[y] - exact[y]) <= 0.05 * exact[y] for y in exact)
+
+
+def test_command_line_runner(spark, data_dir, scratch, capsys):
+    from ledgerline.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"profit_and_loss", "ingest_invoice_forms", "stream_settlements", "year_end_exports"} <= set(jobs)
+    assert main(["--list"]) == 0
+    assert "profit_and_loss" in capsys.readouterr().out
+    out = os.path.join(scratch, "pnl")
+    main(["profit_and_loss", os.path.join(data_dir, "sf0.001"), "--as-of", "2026-06-15", "--output", out])
+    assert spark.read.parquet(out).count() == 1
