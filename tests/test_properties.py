@@ -268,3 +268,20 @@ def test_command_line_runner(spark, data_dir, scratch, capsys):
     out = os.path.join(scratch, "pnl")
     main(["profit_and_loss", os.path.join(data_dir, "sf0.001"), "--as-of", "2026-06-15", "--output", out])
     assert spark.read.parquet(out).count() == 1
+
+
+@pytest.mark.parametrize("job", [report_jobs.profit_and_loss_history, receivable_jobs.statement_totals,
+                                 payable_jobs.find_duplicate_payments, payable_jobs.supplier_directory,
+                                 settlement_jobs.settle_invoices_from_orders, receivable_jobs.current_user_links],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
+    root = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in job(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
