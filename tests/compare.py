@@ -49,10 +49,6 @@ def _norm(value):
     return value
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
