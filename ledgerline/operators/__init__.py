@@ -1,0 +1 @@
+"""Business rules as DataFrame-in, DataFrame-out functions."""

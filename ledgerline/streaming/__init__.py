@@ -1,0 +1 @@
+"""Structured Streaming jobs: settlement, order completion and form ingest."""
