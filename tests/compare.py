@@ -66,3 +66,13 @@ def assert_same(df, root: str, statement: str) -> None:
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+
+
+def scale_root(base: str, scale: str) -> str:
+    """The folder of one stored ledger under ``base``; the calling test is skipped when it is absent."""
+    import pytest
+
+    root = os.path.join(base, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no stored ledger {scale!r} under {base}")
+    return root

@@ -8,10 +8,9 @@ repeated keys; the smallest stored ledger carries the ordinary shapes.
 from __future__ import annotations
 
 import importlib
-import os
 
 import pytest
-from compare import assert_same
+from compare import assert_same, scale_root
 
 MODULES = ["reports", "receivables", "payables", "exports", "billing", "settlement", "streams"]
 
@@ -31,7 +30,7 @@ def pairs():
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,statement", pairs())
 def test_job_matches_sql(spark, data_dir, scale, job, statement):
-    root = os.path.join(data_dir, scale)
+    root = scale_root(data_dir, scale)
     assert_same(job(spark, root), root, statement)
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
+from compare import scale_root
 from ledgerline.operators.cleansing import clean_client_forms, clean_invoice_forms, clean_payment_forms
 from ledgerline.sources.tables import read_table
 
@@ -145,7 +145,7 @@ CASES = [("invoice_forms", clean_invoice_forms, invoice_row), ("client_forms", c
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("table,cleaner,reference", CASES, ids=[c[0] for c in CASES])
 def test_cleaner_matches_plain_python(spark, data_dir, scale, table, cleaner, reference):
-    raw = read_table(spark, os.path.join(data_dir, scale), table)
+    raw = read_table(spark, scale_root(data_dir, scale), table)
     got = cleaner(raw)
     rows = raw.collect()
     expected = sorted((tuple(reference(r.asDict())[c] for c in got.columns) for r in rows), key=repr)

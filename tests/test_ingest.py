@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import types as T
 
+from compare import scale_root
 from ledgerline.operators.cleansing import clean_client_forms, clean_invoice_forms, clean_payment_forms
 from ledgerline.operators.common import high_water_mark
 from ledgerline.operators.upserts import apply_posts
@@ -85,7 +85,7 @@ def test_awkward_orderings(spark):
 
 def test_stored_form_posts(spark, data_dir):
     for scale in ("odd", "sf0.01"):
-        root = os.path.join(data_dir, scale)
+        root = scale_root(data_dir, scale)
         for table_name, forms_name, cleaner in (("invoices", "invoice_forms", clean_invoice_forms),
                                                 ("billing_clients", "client_forms", clean_client_forms),
                                                 ("payments", "payment_forms", clean_payment_forms)):
@@ -95,7 +95,7 @@ def test_stored_form_posts(spark, data_dir):
 
 
 def test_cleaned_posts_keep_every_row(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
+    root = scale_root(data_dir, "odd")
     raw = read_table(spark, root, "invoice_forms")
     cleaned = clean_invoice_forms(raw)
     assert cleaned.count() == raw.count()

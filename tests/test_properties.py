@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import hand_ledger as H
+from compare import scale_root
 from ledgerline.operators import changes, documents, models, payables, receivables, settlement
 from ledgerline.operators import reports as reports_ops
 from ledgerline.operators.common import assign_sequential_ids
@@ -95,7 +96,7 @@ def test_supplier_merge_keeps_totals(spark, data_dir):
 
 
 def test_settling_twice_equals_settling_once(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
+    root = scale_root(data_dir, "odd")
     invoices, events = read_table(spark, root, "invoices"), read_table(spark, root, "order_events")
     once = settlement.apply_settlements(invoices, settlement.settlements(invoices, events))
     again = settlement.settlements(once, events)
@@ -275,7 +276,7 @@ def test_command_line_runner(spark, data_dir, scratch, capsys):
                                  settlement_jobs.settle_invoices_from_orders, receivable_jobs.current_user_links],
                          ids=lambda j: j.__name__)
 def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
-    root = os.path.join(data_dir, "odd")
+    root = scale_root(data_dir, "odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from compare import scale_root
 from ledgerline.operators import settlement
 from ledgerline.operators.cleansing import clean_invoice_forms
 from ledgerline.operators.common import high_water_mark
@@ -89,7 +90,7 @@ def test_settlement_stream_restart_replay_and_repeats(spark, data_dir, scratch):
 
 
 def test_order_completion_stream_equals_batch(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "odd")
+    root = scale_root(data_dir, "odd")
     events = read_table(spark, root, "order_events")
     source = os.path.join(scratch, "events")
     write_parts(events, "received_ts", 3, source, repeat_first_in_last=True)
