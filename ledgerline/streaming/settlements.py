@@ -11,6 +11,11 @@ inside ``foreachBatch``:
 3. writes the batch's settlements, receipts (original and copy) and the next
    invoice version, and folds the batch into the running daily totals.
 
+For very large ledgers the stream can skip the per-batch invoice rewrite
+(``rewrite_invoices=False``): each batch then settles against the base
+invoices minus the settlements of earlier batches, and the current invoice
+table is the base with all settlements applied (``current_invoices``).
+
 No watermark is used: a payment that arrives days late must still settle its
 invoice. The stream checkpoint records which files were consumed; the state
 versions make a replayed batch rewrite the same output.
@@ -40,25 +45,42 @@ DAILY_SCHEMA = T.StructType([
 
 
 class SettlementBatches:
-    """The ``foreachBatch`` function of the settlement stream."""
+    """The ``foreachBatch`` function of the settlement stream.
+
+    With ``rewrite_invoices`` (the default) each batch writes the next full
+    version of the invoice table. Without it, a batch settles against the base
+    invoices minus every settlement committed by earlier batches and writes
+    only its own settlements, receipts and daily totals, so the work per batch
+    follows the batch and the settled set rather than the whole ledger;
+    ``current_invoices`` then applies all settlements to the base on read.
+    """
 
     def __init__(self, spark: SparkSession, invoices: DataFrame, clients: DataFrame, settings: Settings,
-                 state: VersionedState):
+                 state: VersionedState, rewrite_invoices: bool = True):
         self.spark = spark
         self.base_invoices = invoices
         self.clients = clients
         self.settings = settings
         self.state = state
+        self.rewrite_invoices = rewrite_invoices
 
     def current(self, name: str, batch_id: int, base: DataFrame | None) -> DataFrame | None:
         found = self.state.latest(name, batch_id)
         return self.state.read(name, found[0]) if found else base
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        invoices = self.current("invoices", batch_id, self.base_invoices)
+        if self.rewrite_invoices:
+            invoices = self.current("invoices", batch_id, self.base_invoices)
+        else:
+            earlier = self.state.read_all("settlements", SETTLED_SCHEMA, before=batch_id)
+            invoices = self.base_invoices.join(earlier.select(F.col("invoice_id").alias("id")), "id", "left_anti")
         settled = self.state.write(settlement.settlements(invoices, events, settlement.ARRIVAL_ORDER),
                                    "settlements", batch_id)
-        updated = self.state.write(settlement.apply_settlements(invoices, settled), "invoices", batch_id)
+        if self.rewrite_invoices:
+            updated = self.state.write(settlement.apply_settlements(invoices, settled), "invoices", batch_id)
+        else:
+            touched = invoices.join(settled.select(F.col("invoice_id").alias("id")), "id", "left_semi")
+            updated = settlement.apply_settlements(touched, settled)
         self.state.write(documents.settlement_outbox(settled, updated, self.clients, self.settings), "outbox", batch_id)
 
         amounts = updated.select(F.col("id").alias("invoice_id"), money.invoice_amount().alias("_amount"))
@@ -69,7 +91,8 @@ class SettlementBatches:
             F.sum("settled_invoices").cast("bigint").alias("settled_invoices"),
             money.total_sum(F.col("settled_amount")).alias("settled_amount"))
         self.state.write(merged, "daily", batch_id)
-        for name in ("settlements", "invoices", "outbox", "daily"):
+        names = ("settlements", "invoices", "outbox", "daily") if self.rewrite_invoices else ("settlements", "outbox", "daily")
+        for name in names:
             self.state.commit(name, batch_id)
 
 
@@ -82,10 +105,11 @@ def order_event_stream(spark: SparkSession, source: str, files_per_batch: int |
 
 
 def start_settlement_stream(events: DataFrame, invoices: DataFrame, clients: DataFrame, settings: Settings,
-                            state_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                            state_folder: str, checkpoint: str, available_now: bool = True,
+                            rewrite_invoices: bool = True) -> StreamingQuery:
     """Start the settlement stream; with ``available_now`` it stops once the input is consumed."""
     spark = events.sparkSession
-    handler = SettlementBatches(spark, invoices, clients, settings, VersionedState(spark, state_folder))
+    handler = SettlementBatches(spark, invoices, clients, settings, VersionedState(spark, state_folder), rewrite_invoices)
     writer = events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -103,3 +127,12 @@ def daily_totals(spark: SparkSession, state_folder: str) -> DataFrame:
     if found is None:
         return spark.createDataFrame([], DAILY_SCHEMA)
     return state.read("daily", found[0])
+
+
+def current_invoices(spark: SparkSession, state_folder: str, base: DataFrame) -> DataFrame:
+    """The invoice table after every committed settlement, for either mode of the stream."""
+    state = VersionedState(spark, state_folder)
+    found = state.latest("invoices", 1 << 62)
+    if found is not None:
+        return state.read("invoices", found[0])
+    return settlement.apply_settlements(base, settled_so_far(spark, state_folder))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,7 @@ class VersionedState:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException:
             return None
 
     def latest(self, name: str, before: int) -> tuple[int, int] | None:
@@ -58,9 +59,11 @@ class VersionedState:
         row = self.spark.createDataFrame([(name, int(batch_id), int(mark))], LOG_SCHEMA)
         row.write.mode("append").parquet(self.log_path)
 
-    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Every committed batch part of an append-style table (a replayed batch counts once).
 
+        With ``before``, only parts of batches committed before that batch id.
+
         The parts are read together through partition discovery (``batch=N``
         folders) and kept only for batches the log records as committed, so a
         batch that failed half-way is never read.
@@ -68,7 +71,13 @@ class VersionedState:
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], schema)
-        committed = log.where(F.col("table_name") == name).select(F.col("batch_id").alias("batch")).distinct()
+        entries = log.where(F.col("table_name") == name)
+        if before is not None:
+            entries = entries.where(F.col("batch_id") < before)
+        committed = entries.select(F.col("batch_id").alias("batch")).distinct()
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        parts = self.spark.read.schema(with_batch).parquet(os.path.join(self.folder, name))
+        try:
+            parts = self.spark.read.schema(with_batch).parquet(os.path.join(self.folder, name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
         return parts.join(committed, "batch", "left_semi").drop("batch")

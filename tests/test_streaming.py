@@ -115,3 +115,23 @@ def test_form_stream_equals_batch_ingest(spark, data_dir, scratch):
     got = form_stream.current_invoices(spark, state, invoices)
     expected, _, _ = apply_posts(invoices, clean_invoice_forms(forms), high_water_mark(invoices))
     assert rows(got, invoices.columns) == rows(expected, invoices.columns)
+
+
+def test_incremental_settlement_mode_matches_full_rewrite(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    events = read_table(spark, root, "order_events")
+    invoices = read_table(spark, root, "invoices")
+    clients = read_table(spark, root, "billing_clients")
+    source = os.path.join(scratch, "events")
+    write_parts(events, "received_ts", 3, source, repeat_first_in_last=True)
+    results = {}
+    for rewrite in (True, False):
+        state = os.path.join(scratch, f"state-{rewrite}")
+        stream = settle_stream.order_event_stream(spark, source, files_per_batch=1)
+        settle_stream.start_settlement_stream(stream, invoices, clients, DEFAULT_SETTINGS, state,
+                                              os.path.join(scratch, f"checkpoint-{rewrite}"),
+                                              rewrite_invoices=rewrite).awaitTermination()
+        results[rewrite] = (rows(settle_stream.settled_so_far(spark, state), ["invoice_id", "order_id", "date_paid", "method_id"]),
+                            rows(settle_stream.current_invoices(spark, state, invoices), invoices.columns),
+                            rows(settle_stream.daily_totals(spark, state), ["settle_date", "settled_invoices", "settled_amount"]))
+    assert results[True] == results[False]
