@@ -17,7 +17,6 @@ from ledgerline.settings import Settings
 from ledgerline.sources.tables import known_status, method_label, status_label
 
 UNPAID, PAID, CANCELLED = 1, 2, 3
-SUMMARY = ["id", "client_id", "invoice_date", "date_paid", "amount"]
 
 
 def recurrence(monthly: Column, yearly: Column) -> Column:

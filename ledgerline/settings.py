@@ -49,8 +49,5 @@ class Settings:
     def period_day(self) -> int:
         return int(self.period_start.split("-")[1])
 
-    def with_as_of(self, as_of: dt.date) -> "Settings":
-        return dataclasses.replace(self, as_of=as_of)
-
 
 DEFAULT_SETTINGS = Settings()

@@ -245,9 +245,6 @@ class Ledger:
     expense_types: DataFrame
     settings: Settings = DEFAULT_SETTINGS
 
-    def with_invoices(self, invoices: DataFrame) -> "Ledger":
-        return dataclasses.replace(self, invoices=invoices)
-
 
 def load_ledger(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS, fmt: str = "parquet",
                 seed_if_empty: bool = False) -> Ledger:
