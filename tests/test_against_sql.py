@@ -36,3 +36,9 @@ def test_job_matches_sql(spark, data_dir, scale, job, statement):
 
 def test_every_module_has_pairs():
     assert len(pairs()) >= 60
+
+
+@pytest.mark.parametrize("job,statement", pairs())
+def test_plans_have_no_cross_or_nested_loop_joins(spark, data_dir, job, statement):
+    plan = job(spark, scale_root(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
