@@ -59,25 +59,28 @@ class VersionedState:
         row = self.spark.createDataFrame([(name, int(batch_id), int(mark))], LOG_SCHEMA)
         row.write.mode("append").parquet(self.log_path)
 
-    def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    def read_all(self, name: str, schema: T.StructType, before: int | None = None,
+                 keep_batch: bool = False) -> DataFrame:
         """Every committed batch part of an append-style table (a replayed batch counts once).
 
-        With ``before``, only parts of batches committed before that batch id.
+        With ``before``, only parts of batches committed before that batch id;
+        with ``keep_batch``, the batch id stays as a ``batch`` column.
 
         The parts are read together through partition discovery (``batch=N``
         folders) and kept only for batches the log records as committed, so a
         batch that failed half-way is never read.
         """
         log = self._log()
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         if log is None:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], with_batch if keep_batch else schema)
         entries = log.where(F.col("table_name") == name)
         if before is not None:
             entries = entries.where(F.col("batch_id") < before)
         committed = entries.select(F.col("batch_id").alias("batch")).distinct()
-        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         try:
             parts = self.spark.read.schema(with_batch).parquet(os.path.join(self.folder, name))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return parts.join(committed, "batch", "left_semi").drop("batch")
+            return self.spark.createDataFrame([], with_batch if keep_batch else schema)
+        kept = parts.join(committed, "batch", "left_semi")
+        return kept if keep_batch else kept.drop("batch")

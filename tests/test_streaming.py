@@ -135,3 +135,18 @@ def test_incremental_settlement_mode_matches_full_rewrite(spark, data_dir, scrat
                             rows(settle_stream.current_invoices(spark, state, invoices), invoices.columns),
                             rows(settle_stream.daily_totals(spark, state), ["settle_date", "settled_invoices", "settled_amount"]))
     assert results[True] == results[False]
+
+
+def test_incremental_form_stream_matches_batch_ingest(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    invoices = read_table(spark, root, "invoices")
+    forms = read_table(spark, root, "invoice_forms")
+    source = os.path.join(scratch, "forms")
+    write_parts(forms, "post_id", 3, source, repeat_first_in_last=True)
+    state, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "checkpoint")
+    stream = form_stream.form_post_stream(spark, source, files_per_batch=1)
+    form_stream.start_form_ingest(stream, invoices, state, checkpoint, rewrite_invoices=False).awaitTermination()
+    got = form_stream.current_invoices(spark, state, invoices)
+    expected, _, _ = apply_posts(invoices, clean_invoice_forms(forms), high_water_mark(invoices))
+    assert rows(got, invoices.columns) == rows(expected, invoices.columns)
+    assert not os.path.exists(os.path.join(state, "invoices"))
