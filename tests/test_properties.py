@@ -286,3 +286,30 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from ledgerline.operators.common import bounded_broadcast
+
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    large = spark.range(0, 50).withColumnRenamed("id", "k")
+    assert bounded_broadcast(large, 10) is large
+    hinted = bounded_broadcast(small, 10)
+    assert hinted is not small
+    plan = spark.range(0, 100).withColumnRenamed("id", "k").join(hinted, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan
+
+
+def test_spread_leaves_partitioned_inputs_alone(spark):
+    from ledgerline.operators.common import spread
+
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 2)
+    assert spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_sequential_ids_with_more_buckets_than_the_cap(spark):
+    base = spark.range(0, 2000).select((F.col("id") * 3).alias("key"))
+    got = sorted((r["key"], r["n"]) for r in assign_sequential_ids(base, "key", 7, "n", buckets=10_000).collect())
+    assert [n for _, n in got] == list(range(8, 2008))
