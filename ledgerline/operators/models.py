@@ -117,3 +117,32 @@ def suggest_expense_types(payments: DataFrame, expense_types: DataFrame, trainin
                                                     F.col("expense_type").alias("suggested_type"))
     return out.join(names, out["suggested_type_id"] == names["_sid"], "left").select(
         "id", "supplier", "expense_type_id", "suggested_type_id", "suggested_type", "confidence")
+
+
+def late_payment_model_quality(invoices: DataFrame, clients: DataFrame, folds: int = 5) -> DataFrame:
+    """Held-out quality of the late-payment model: one row with training and test sizes, late share and AUC.
+
+    Paid invoices are split deterministically by id (one fold of ``folds`` is
+    held out). Client late rates are learned from the training part only, so
+    the held-out score sees no label it was fitted on. ``baseline_auc`` is the
+    0.5 of a constant score.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    labelled = late_payment_training(invoices, clients)
+    held_out = F.pmod(F.xxhash64("id"), F.lit(folds)) == 0
+    train, test = labelled.where(~held_out), labelled.where(held_out)
+    rates, overall = client_late_rates(train)
+
+    def features(df: DataFrame) -> DataFrame:
+        return _invoice_features(df).join(rates, "client_id", "left").fillna({"client_rate": overall, "client_history": 0.0})
+
+    cols = ["client_rate", "client_history", "log_amount", "is_monthly", "is_yearly", "month"]
+    model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
+                             LogisticRegression(maxIter=50, regParam=0.01)]).fit(features(train))
+    scored = model.transform(features(test))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    sizes = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("late_share"))
+    return sizes.select(
+        F.lit(train.count()).cast("bigint").alias("train_rows"), F.col("test_rows"), F.col("late_share").cast("double"),
+        F.lit(float(auc)).alias("auc"), F.lit(0.5).alias("baseline_auc"))

@@ -313,3 +313,23 @@ def test_sequential_ids_with_more_buckets_than_the_cap(spark):
     base = spark.range(0, 2000).select((F.col("id") * 3).alias("key"))
     got = sorted((r["key"], r["n"]) for r in assign_sequential_ids(base, "key", 7, "n", buckets=10_000).collect())
     assert [n for _, n in got] == list(range(8, 2008))
+
+
+def test_late_payment_model_quality_sees_a_real_signal(spark):
+    # Made-up ledger: half the clients pay late, and the held-out AUC must show it.
+    clients = spark.createDataFrame([(c, None, "1 Road", None, None, "Town", None, "AB1", "GB", f"Contact {c}", None, None,
+                                      None, None) for c in range(1, 21)], schema_of("billing_clients"))
+    rows = []
+    for i in range(4000):
+        client = i % 20 + 1
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i % 300)
+        late = (client % 2 == 0) != (i % 17 == 0)
+        rows.append((i + 1, client, day, False, False, "Work", Decimal("100.00"), 2,
+                     day + dt.timedelta(days=60 if late else 5)))
+    invoices = spark.createDataFrame(rows, "id bigint, client_id bigint, invoice_date date, monthly boolean, "
+                                           "yearly boolean, item1 string, price1 decimal(10,2), status_id int, date_paid date")
+    for s in (2, 3, 4, 5):
+        invoices = invoices.withColumn(f"price{s}", F.lit(None).cast("decimal(10,2)"))
+    row = models.late_payment_model_quality(invoices, clients).first()
+    assert row["train_rows"] + row["test_rows"] == 4000
+    assert row["auc"] > 0.85 > row["baseline_auc"]
