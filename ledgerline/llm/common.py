@@ -8,9 +8,13 @@ word, so native expressions and Python tasks agree.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerline.session import run_folder
 
@@ -39,3 +43,27 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = os.path.join(run_folder(df.sparkSession, label), "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_texts(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], schema: str, keys: list[str]) -> DataFrame:
+    """A row per document: its ``keys`` and what a function returns for its text.
+
+    The last column of ``docs`` is the text; NULL counts as empty. ``make`` runs
+    once per task and returns the function. Batches are read and written one at
+    a time, so memory stays bounded by a batch.
+    """
+    key_fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema if field.name in keys]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = make()
+        for batch in batches:
+            rows = [function(text.as_py() or "") for text in batch.column(batch.num_columns - 1)]
+            made = zip(*rows) if rows else [[] for _ in names]
+            columns = [batch.column(i) for i in range(len(keys))]
+            columns += [pa.array(values, kind) for values, kind in zip(made, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, [*keys, *names])
+
+    fields = StructType.fromDDL(schema)
+    names = [field.name for field in fields]
+    kinds = list(to_arrow_schema(fields).types)
+    return docs.mapInArrow(run, ", ".join([*key_fields, schema]))
