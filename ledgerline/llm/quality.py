@@ -125,8 +125,13 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with failing lines removed and ``n_chars`` counted anew."""
-    passed = judge_documents(docs).where("kept")
+    """The documents that pass, with failing lines removed and ``n_chars`` counted anew.
+
+    The verdict is applied inside a generator. A plain filter would be pushed
+    below the projections, with a copy of their expressions at every mention.
+    """
+    judged = judge_documents(docs).select(F.array(F.struct("row", "clean_text", "kept")).alias("judged"))
+    passed = judged.select(F.inline(F.filter("judged", lambda document: document["kept"])))
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return passed.select(
         *[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns]
