@@ -153,7 +153,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     shared = runs.groupBy("digit").agg(
         F.count("*").alias("members"), F.min("covered").alias("low"), F.max("covered").alias("high")
     )
+    # Stored first: a join can split a hot key only if neither side is still being aggregated by it.
     shared = shared.where("members > 1").select("digit", (F.col("low") == F.col("high")).alias("alike"))
+    shared = written(shared, "shared-digits")
     alive = written(runs.join(shared, "digit"), "shared-runs")
     whole = alive.where("alike").select("key", "first", "n")
 
@@ -167,7 +169,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     suffixes = written(_suffixes(docs, kinds.select("one.*", "copies")), "edge-suffixes")
     repeated = suffixes.groupBy("mark").agg(F.sum("copies").alias("members")).where("members > 1").select("mark")
-    edges = suffixes.where("copies = 1").join(repeated, "mark", "left_semi")
+    edges = suffixes.where("copies = 1").join(written(repeated, "repeated-marks"), "mark", "left_semi")
     return whole.unionByName(edges.select("key", "first", F.lit(1).alias("n")))
 
 
