@@ -49,7 +49,7 @@ FILE_OPTIONS = {
 FILE_SCHEMA = "doc_id long, part int, before long, n_tokens long, token_ids array<int>"
 
 #: Words whose ids a worker remembers (twice this many at most), and characters encoded at once.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
 CHARS_AT_ONCE = 4 << 20
 
 
@@ -65,9 +65,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks = {mark: np.array(self.tokenizer.encode(mark).ids, "<u4").tobytes() for mark in ",."}
+        self.marks[""] = b""
 
     def _learn(self, words: list[str]) -> None:
-        """Encode unseen words a few hundred at a time; token offsets tell the words apart."""
+        """Encode unseen words, each stem once.
+
+        The tokenizer lower-cases, and it parts letters from punctuation. So a
+        capital first letter and a comma or full stop after letters need no
+        encoding of their own.
+        """
+        stems = {}
+        for word in words:
+            mark = word[-1] if word and word[-1] in ",." and word[:-1].isalpha() else ""
+            stem = word[: len(word) - len(mark)]
+            stems[word] = (stem[0].lower() + stem[1:] if "A" <= stem[:1] <= "Z" else stem, mark)
+        self._encode({stem for stem, _ in stems.values()} - self.recent.keys())
+        self.recent.update((word, self.recent[stem] + self.marks[mark]) for word, (stem, mark) in stems.items())
+
+    def _encode(self, unseen: set[str]) -> None:
+        """Encode stems a few hundred at a time; token offsets tell them apart."""
+        words = list(unseen)
         for at in range(0, len(words), 512):
             part = words[at : at + 512]
             encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
