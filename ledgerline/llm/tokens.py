@@ -49,8 +49,8 @@ FILE_OPTIONS = {
 FILE_SCHEMA = "doc_id long, part int, before long, n_tokens long, token_ids array<int>"
 
 #: Words whose ids a worker remembers (twice this many at most), and characters encoded at once.
-REMEMBERED_WORDS = 1 << 19
-CHARS_AT_ONCE = 4 << 20
+REMEMBERED_WORDS = 1 << 18
+CHARS_AT_ONCE = 2 << 20
 
 
 class WordEncoder:
