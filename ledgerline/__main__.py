@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
+    parser.add_argument("--shared-folder", help="folder for results and intermediate tables of jobs that write")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     already_running = SparkSession.getActiveSession() is not None
     settings = dataclasses.replace(DEFAULT_SETTINGS, as_of=args.as_of, period_start=args.period_start,
                                    business_name=args.business, operator_email=args.operator_email)
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, shared_folder=args.shared_folder)
     result = jobs[args.job](spark, args.root, settings)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -31,6 +31,16 @@ def whole_number(raw: Column, dtype: str = "bigint") -> Column:
     return F.when(_empty(raw), F.lit(None).cast(dtype)).otherwise(value)
 
 
+#: Stands for an id that no row has: a post that names it changes nothing.
+NO_SUCH_ID = -1
+
+
+def named_id(raw: Column, unreadable: int | None = None) -> Column:
+    """The row a post names: NULL for a new row ('' or '0'), ``unreadable`` for text that is no id."""
+    number = whole_number(raw)
+    return number if unreadable is None else F.when(~_empty(raw), F.coalesce(number, F.lit(unreadable)))
+
+
 def parsed_money(raw: Column) -> Column:
     """One parse of a money text: struct(exact decimal(38,2) or NULL, overflow flag).
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money, text
-from ledgerline.operators.common import assign_sequential_ids, bounded_broadcast
+from ledgerline.operators.common import assign_sequential_ids
 from ledgerline.session import shared_dir
 from ledgerline.sources.tables import INVOICES, PAYMENTS
 
@@ -129,9 +129,10 @@ def maintain_expense_types(expense_types: DataFrame, payments: DataFrame, change
     largest id before any change) in ``seq`` order, so deleted ids are never
     reused. Returns (new table, refused deletions).
     """
-    last = changes.where(F.col("action").isin("rename", "flag")).groupBy("id").agg(
-        F.max(F.struct("seq", "expense_type", "is_expense")).alias("c"))
-    edits = last.select("id", F.col("c.expense_type").alias("_name"), F.col("c.is_expense").alias("_flag"))
+    # The last name and the last flag win on their own, so a rename outlives a later re-flag.
+    edits = changes.where(F.col("action").isin("rename", "flag")).groupBy("id").agg(
+        F.max(F.when(F.col("expense_type").isNotNull(), F.struct("seq", "expense_type")))["expense_type"].alias("_name"),
+        F.max(F.when(F.col("is_expense").isNotNull(), F.struct("seq", "is_expense")))["is_expense"].alias("_flag"))
     edited = expense_types.join(edits, "id", "left").select(
         "id", F.coalesce("_name", "expense_type").alias("expense_type"), F.coalesce("_flag", "is_expense").alias("is_expense"))
     used = payments.select(F.col("expense_type_id").alias("id")).distinct()
@@ -156,14 +157,11 @@ def project_monthly(sources: DataFrame, steps: int = 12) -> DataFrame:
     return rows.select("source_id", (F.col("_pos") + 1).cast("int").alias("step"), "invoice_date", "amount")
 
 
-MAPPING_BROADCAST_LIMIT = 500_000
-
-
 def _all_one_case(t: Column) -> Column:
     return (t == F.upper(t)) | (t == F.lower(t))
 
 
-def resolve_supplier_chains(payments: DataFrame, max_rounds: int = 20) -> DataFrame:
+def resolve_supplier_chains(payments: DataFrame) -> DataFrame:
     """Apply the two supplier-name rules in rounds until no name changes.
 
     Rule A: a spelling with leading, trailing or repeated inner white space
@@ -184,7 +182,7 @@ def resolve_supplier_chains(payments: DataFrame, max_rounds: int = 20) -> DataFr
 
     state = spellings.select(F.col("supplier").alias("original"), F.col("supplier").alias("current"),
                              F.lit(0).alias("rounds"))
-    for _ in range(max_rounds):
+    while True:
         looked = state.join(targets, F.lower(state["current"]) == targets["_lower"], "left")
         squeezed = text.squeeze(F.col("current"))
         use_b = _all_one_case(F.col("current")) & F.col("_target").isNotNull() & (F.col("_target") != F.col("current"))
@@ -197,6 +195,5 @@ def resolve_supplier_chains(payments: DataFrame, max_rounds: int = 20) -> DataFr
             state = stepped.drop("_moved")
             break
         state = stepped.drop("_moved")
-    mapping = bounded_broadcast(state, MAPPING_BROADCAST_LIMIT)
-    joined = payments.join(mapping, payments["supplier"] == mapping["original"], "inner")
+    joined = payments.join(state, payments["supplier"] == state["original"], "inner")
     return joined.select("id", F.col("current").alias("supplier"), F.col("rounds").cast("int"))

@@ -18,7 +18,7 @@ PHONE_LIMIT = 20
 SLOTS = (1, 2, 3, 4, 5)
 
 
-def clean_invoice_forms(raw: DataFrame) -> DataFrame:
+def clean_invoice_forms(raw: DataFrame, unreadable_id: int | None = None) -> DataFrame:
     """Typed invoice posts with errors for missing required fields, long items and out-of-range money.
 
     Money is parsed once per value into a (value, overflow) struct column,
@@ -27,7 +27,7 @@ def clean_invoice_forms(raw: DataFrame) -> DataFrame:
     recurrence = F.col("recurrence")
     parsed = raw.select(
         F.col("post_id"), F.col("action"),
-        forms.whole_number(F.col("id")).alias("id"),
+        forms.named_id(F.col("id"), unreadable_id).alias("id"),
         forms.whole_number(F.col("client")).alias("client_id"),
         forms.form_date(F.col("invoice_date")).alias("invoice_date"),
         F.coalesce(recurrence == "monthly", F.lit(False)).alias("monthly"),
@@ -60,10 +60,10 @@ def stored_phone(raw):
     return F.when(canonical != "", canonical)
 
 
-def clean_client_forms(raw: DataFrame) -> DataFrame:
+def clean_client_forms(raw: DataFrame, unreadable_id: int | None = None) -> DataFrame:
     """Typed client posts with canonical phones and errors for missing or over-long fields."""
     typed = raw.select(
-        "post_id", "action", forms.whole_number(F.col("id")).alias("id"),
+        "post_id", "action", forms.named_id(F.col("id"), unreadable_id).alias("id"),
         *[text.clean_text(F.col(c)).alias(c) for c in CLIENT_TEXT[:9]],
         stored_phone(F.col("telephone")).alias("telephone"), stored_phone(F.col("mobile")).alias("mobile"),
         text.clean_text(F.col("email")).alias("email"), text.clean_text(F.col("notes")).alias("notes"),
@@ -77,10 +77,10 @@ def clean_client_forms(raw: DataFrame) -> DataFrame:
     return typed.select(*ordered).withColumn("errors", forms.error_list(*checks))
 
 
-def clean_payment_forms(raw: DataFrame) -> DataFrame:
+def clean_payment_forms(raw: DataFrame, unreadable_id: int | None = None) -> DataFrame:
     """Typed supplier-payment posts with errors for missing fields, long text and out-of-range amounts."""
     typed = raw.select(
-        "post_id", "action", forms.whole_number(F.col("id")).alias("id"),
+        "post_id", "action", forms.named_id(F.col("id"), unreadable_id).alias("id"),
         text.clean_text(F.col("supplier")).alias("supplier"),
         forms.form_date(F.col("invoice_date")).alias("invoice_date"),
         forms.money(F.col("amount")).alias("amount"),

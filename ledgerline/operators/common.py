@@ -1,4 +1,4 @@
-"""Shared building blocks: size-checked broadcast and sequential id assignment."""
+"""Shared building blocks: sequential id assignment."""
 
 from __future__ import annotations
 
@@ -6,43 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-_PROBED: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded probe proves it has at most ``max_rows`` rows.
-
-    The probe reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unchanged and Spark plans a shuffle join (or adaptive execution
-    picks a broadcast from measured sizes). The answer is remembered per
-    logical plan (``semanticHash``), which is safe because stored tables are
-    immutable; a frame derived from anything else is probed afresh.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _PROBED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _PROBED[key] = small
-    return F.broadcast(df) if small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-spread ``df`` over the session's parallelism when it arrives in fewer partitions.
-
-    A small input stored as one file is read by one task; row-heavy work on
-    it (text cleaning, document rendering) then runs on one core. Inputs that
-    already have enough partitions, as large tables always do, are returned
-    unchanged, so no shuffle is added at scale.
-    """
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted, *[F.col(c) for c in df.columns[:1]])
-
-
-MAX_ID_BUCKETS = 256
-
-
 def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_col: str = "id",
                           buckets: int | None = None) -> DataFrame:
     """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_col`` (unique, not NULL).
@@ -60,7 +23,7 @@ def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_co
     spark = df.sparkSession
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     default = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
-    n = max(1, min(buckets or default, MAX_ID_BUCKETS))
+    n = max(1, buckets or default)
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n > 1 else []
     key = F.col(order_col)

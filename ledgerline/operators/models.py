@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money, text
-from ledgerline.operators.common import bounded_broadcast
 from ledgerline.operators.payables import expense_dimension
 from ledgerline.operators.receivables import PAID, UNPAID, client_names
 from ledgerline.settings import Settings
 
 LATE_DAYS = 30
-WINNER_LIMIT = 1_000_000
 PRIOR_WEIGHT = 5.0
 
 
@@ -106,9 +104,9 @@ def suggest_expense_types(payments: DataFrame, expense_types: DataFrame, trainin
     overall = train.groupBy("expense_type_id").agg(F.count(F.lit(1)).alias("_n")).agg(
         F.max(F.struct("_n", (-F.col("expense_type_id")).alias("_neg"))).alias("b")).first()["b"]
     fallback = -int(overall["_neg"]) if overall is not None else None
-    winners = bounded_broadcast(best.select(
+    winners = best.select(
         "_key", (-F.col("_b._neg")).cast("int").alias("_type"),
-        ((F.col("_b._n") + 1) / (F.col("_total") + F.lit(max(n_types, 1)))).alias("_conf")), WINNER_LIMIT)
+        ((F.col("_b._n") + 1) / (F.col("_total") + F.lit(max(n_types, 1)))).alias("_conf"))
     scored = payments.withColumn("_key", key).join(winners, "_key", "left")
     suggested = F.coalesce(F.col("_type"), F.lit(fallback).cast("int"))
     out = scored.select("id", "supplier", "expense_type_id", suggested.alias("suggested_type_id"),

@@ -16,17 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, money, text
-from ledgerline.operators.common import bounded_broadcast
 from ledgerline.settings import Settings
 from ledgerline.sources.tables import known_method, method_label
 
 LABELLED = ["id", "supplier", "invoice_date", "date_paid", "amount", "method", "expense_type", "is_expense"]
-EXPENSE_TYPE_LIMIT = 100_000
 
 
 def expense_dimension(expense_types: DataFrame) -> DataFrame:
-    types = expense_types.select(F.col("id").alias("expense_type_id"), "expense_type", "is_expense")
-    return bounded_broadcast(types, EXPENSE_TYPE_LIMIT)
+    return expense_types.select(F.col("id").alias("expense_type_id"), "expense_type", "is_expense")
 
 
 def payment_details(payments: DataFrame, expense_types: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleansing
-from ledgerline.operators.common import high_water_mark, spread
+from ledgerline.functions.forms import NO_SUCH_ID
+from ledgerline.operators.common import high_water_mark
 from ledgerline.operators.upserts import apply_posts
 from ledgerline.plans.billing import write_table
 from ledgerline.session import run_folder
@@ -28,17 +29,17 @@ CLEANERS = {
 
 def clean_invoice_forms(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed, validated invoice posts; nothing applied."""
-    return cleansing.clean_invoice_forms(spread(read_table(spark, root, "invoice_forms")))
+    return cleansing.clean_invoice_forms(read_table(spark, root, "invoice_forms"))
 
 
 def clean_client_forms(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed, validated client posts with canonical phones; nothing applied."""
-    return cleansing.clean_client_forms(spread(read_table(spark, root, "client_forms")))
+    return cleansing.clean_client_forms(read_table(spark, root, "client_forms"))
 
 
 def clean_payment_forms(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed, validated supplier-payment posts; nothing applied."""
-    return cleansing.clean_payment_forms(spread(read_table(spark, root, "payment_forms")))
+    return cleansing.clean_payment_forms(read_table(spark, root, "payment_forms"))
 
 
 def ingest(table: DataFrame, cleaned: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -52,7 +53,7 @@ def ingest(table: DataFrame, cleaned: DataFrame, folder: str) -> tuple[DataFrame
 def _ingest_job(spark: SparkSession, root: str, forms: str) -> DataFrame:
     table_name, cleaner = CLEANERS[forms]
     table = read_table(spark, root, table_name)
-    cleaned = cleaner(spread(read_table(spark, root, forms)))
+    cleaned = cleaner(read_table(spark, root, forms), NO_SUCH_ID)
     new_table, _, _ = ingest(table, cleaned, run_folder(spark, f"ingest-{forms}"))
     return new_table
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import documents, reminders, settlement
-from ledgerline.operators.common import spread
 from ledgerline.plans import sql
 from ledgerline.plans.billing import write_table
 from ledgerline.session import run_folder
@@ -161,14 +160,14 @@ FROM invoices i JOIN billing_clients c ON c.id = i.client_id WHERE i.status_id =
 
 def reminder_run(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One reminder message per open invoice with a known client, written to an outbox table."""
-    run = reminders.reminder_run(spread(read_table(spark, root, "invoices")), read_table(spark, root, "billing_clients"),
+    run = reminders.reminder_run(read_table(spark, root, "invoices"), read_table(spark, root, "billing_clients"),
                                  settings)
     return write_table(run, run_folder(spark, "reminders"), "outbox")
 
 
 def render_invoice_documents(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One HTML invoice, receipt or cancellation document per invoice with a known client."""
-    return documents.render_invoices(spread(read_table(spark, root, "invoices")), read_table(spark, root, "billing_clients"),
+    return documents.render_invoices(read_table(spark, root, "invoices"), read_table(spark, root, "billing_clients"),
                                      settings)
 
 

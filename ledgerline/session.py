@@ -9,7 +9,6 @@ partitions at run time.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,11 +23,19 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerline") -> SparkSession:
-    """A session with the defaults above; the web UI stays off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerline",
+                  shared_folder: str | None = None) -> SparkSession:
+    """A session with the defaults above; the web UI stays off.
+
+    ``shared_folder`` is where jobs write results and intermediate tables. On a
+    cluster every machine must see it. Without it, a configured
+    ``spark.checkpoint.dir`` is used.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shared_folder:
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -43,22 +50,15 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    It is ``spark.checkpoint.dir`` as configured on the session. Only a local
-    session without that setting gets a fresh temporary folder, which is then
-    recorded on the session so that later calls agree.
+    It is ``spark.checkpoint.dir`` as set when the session was built, for
+    example by ``build_session``. Spark does not let a running session change it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledger jobs on a cluster")
-    folder = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
+    if not configured:
+        raise RuntimeError("build the session with a shared folder (spark.checkpoint.dir) to run jobs that write")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

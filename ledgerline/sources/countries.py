@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.common import bounded_broadcast
 
 # A country list has a few hundred entries; above this it is joined by shuffle.
-COUNTRY_LIMIT = 10_000
 
 
 def countries_from_feed(feed: DataFrame) -> DataFrame:
@@ -31,6 +29,6 @@ def read_country_file(spark: SparkSession, path: str) -> DataFrame:
 
 def attach_countries(clients: DataFrame, feed: DataFrame) -> DataFrame:
     """Each client's country name; matching is exact, unknown or NULL codes give NULL."""
-    names = bounded_broadcast(countries_from_feed(feed), COUNTRY_LIMIT)
+    names = countries_from_feed(feed).groupBy("country_code").agg(F.min("country").alias("country"))
     joined = clients.join(names, clients["country"] == names["country_code"], "left")
     return joined.select(clients["id"], clients["country"], names["country"].alias("country_name"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.functions.forms import NO_SUCH_ID
 from ledgerline.operators.cleansing import clean_invoice_forms
 from ledgerline.operators.common import high_water_mark
 from ledgerline.operators.upserts import apply_posts
@@ -75,7 +76,7 @@ class FormBatches:
 
     def __call__(self, posts: DataFrame, batch_id: int) -> None:
         table, mark = self.current_table(batch_id)
-        cleaned = self.state.write(clean_invoice_forms(posts), "posts", batch_id)
+        cleaned = self.state.write(clean_invoice_forms(posts, NO_SUCH_ID), "posts", batch_id)
         next_table, outcomes, rejected = apply_posts(table, cleaned, mark)
         stored_outcomes = self.state.write(outcomes, "outcomes", batch_id)
         self.state.write(rejected, "quarantine", batch_id)

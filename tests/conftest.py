@@ -16,12 +16,9 @@ from ledgerline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=4, app_name="ledgerline-tests")
+    session = build_session(master="local[4]", shuffle_partitions=4, app_name="ledgerline-tests",
+                            shared_folder=tempfile.mkdtemp(prefix="ledgerline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
     yield session
     session.stop()
 

@@ -288,30 +288,36 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     assert results[0] == results[1]
 
 
-def test_broadcast_only_below_the_bound(spark):
-    from ledgerline.operators.common import bounded_broadcast
+def test_a_rename_and_a_flag_of_one_type_both_last(spark):
+    types = spark.createDataFrame([(1, "Old", True)], "id int, expense_type string, is_expense boolean")
+    payments = spark.createDataFrame([], "expense_type_id int")
+    schema = "seq int, action string, id int, expense_type string, is_expense boolean"
+    for order in ((1, 2), (2, 1)):
+        edits = [(order[0], "rename", 1, "New", None), (order[1], "flag", 1, None, False)]
+        table, _ = changes.maintain_expense_types(types, payments, spark.createDataFrame(edits, schema), 1)
+        assert [tuple(r) for r in table.collect()] == [(1, "New", False)]
 
-    small = spark.range(0, 5).withColumnRenamed("id", "k")
-    large = spark.range(0, 50).withColumnRenamed("id", "k")
-    assert bounded_broadcast(large, 10) is large
-    hinted = bounded_broadcast(small, 10)
-    assert hinted is not small
-    plan = spark.range(0, 100).withColumnRenamed("id", "k").join(hinted, "k")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
 
+def test_only_an_empty_id_names_a_new_row(spark):
+    from ledgerline.functions.forms import NO_SUCH_ID, named_id
 
-def test_spread_leaves_partitioned_inputs_alone(spark):
-    from ledgerline.operators.common import spread
+    typed = spark.createDataFrame([(t,) for t in ("", "0", "7", "abc", "1.5", "9" * 20)], "id string")
+    got = [r[0] for r in typed.select(named_id(F.col("id"), NO_SUCH_ID)).collect()]
+    assert got == [None, None, 7, NO_SUCH_ID, NO_SUCH_ID, NO_SUCH_ID]
 
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 2)
-    assert spread(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
+def test_a_repeated_country_code_keeps_one_row_per_client(spark):
+    from ledgerline.sources.countries import attach_countries
 
-def test_sequential_ids_with_more_buckets_than_the_cap(spark):
+    feed = spark.createDataFrame([('{"GB":"Britain","GB":"United Kingdom"}',)], "body string").selectExpr(
+        "current_timestamp() as fetched_at", "body")
+    clients = spark.createDataFrame([(1, "GB")], "id bigint, country string")
+    assert attach_countries(clients, feed).count() == 1
+
+
+def test_sequential_ids_with_many_buckets(spark):
     base = spark.range(0, 2000).select((F.col("id") * 3).alias("key"))
-    got = sorted((r["key"], r["n"]) for r in assign_sequential_ids(base, "key", 7, "n", buckets=10_000).collect())
+    got = sorted((r["key"], r["n"]) for r in assign_sequential_ids(base, "key", 7, "n", buckets=300).collect())
     assert [n for _, n in got] == list(range(8, 2008))
 
 
