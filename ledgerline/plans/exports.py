@@ -17,7 +17,7 @@ from ledgerline.operators import exports as ex
 from ledgerline.plans import sql
 from ledgerline.session import run_folder
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
-from ledgerline.sources.csv_sink import read_csv_report, report_name, write_csv_report
+from ledgerline.sources.csv_sink import CsvReport, read_csv_report, report_name, write_csv_report
 from ledgerline.sources.tables import Ledger, load_ledger
 
 
@@ -39,18 +39,18 @@ def export_file_name(kind: str, settings: Settings) -> str:
     return report_name(text.slug(settings.business_name), kind, year.start, year.end + dt.timedelta(days=1))
 
 
-def write_export(ledger: Ledger, kind: str, folder: str) -> tuple[str | None, DataFrame]:
-    """Write one export; return its path (None when empty) and its rows."""
+def write_export(ledger: Ledger, kind: str, folder: str) -> tuple[CsvReport | None, DataFrame]:
+    """Write one export; return the report (None when empty) and its rows."""
     rows = export_rows(ledger, kind)
     return write_csv_report(rows, folder, export_file_name(kind, ledger.settings)), rows
 
 
 def _export_job(spark: SparkSession, root: str, settings: Settings, kind: str) -> DataFrame:
     ledger = load_ledger(spark, root, settings)
-    path, rows = write_export(ledger, kind, run_folder(spark, "year-end"))
-    if path is None:
+    report, rows = write_export(ledger, kind, run_folder(spark, "year-end"))
+    if report is None:
         return rows
-    return read_csv_report(spark, path, rows.schema)
+    return read_csv_report(spark, report.parts, rows.schema, header=False)
 
 
 def export_invoices_raised(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -84,12 +84,12 @@ def write_year_end_exports(ledger: Ledger, folder: str) -> list[tuple[str, str |
     spark = ledger.invoices.sparkSession
     report = []
     for kind in ex.KINDS:
-        path, rows = write_export(ledger, kind, folder)
-        if path is None:
+        written, rows = write_export(ledger, kind, folder)
+        if written is None:
             report.append((kind, None, 0))
             continue
-        written = read_csv_report(spark, path, rows.schema).count()
-        report.append((kind, export_file_name(kind, ledger.settings), written))
+        count = read_csv_report(spark, written.parts, rows.schema, header=False).count()
+        report.append((kind, export_file_name(kind, ledger.settings), count))
     return report
 
 
