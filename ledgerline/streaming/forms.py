@@ -91,9 +91,8 @@ class FormBatches:
             self.state.write(live.unionByName(markers).select(*self.change_schema().fieldNames()), "changes", batch_id)
         inserted = stored_outcomes.where(F.col("outcome") == "inserted").agg(F.max("id")).first()[0]
         new_mark = max(mark, int(inserted or 0))
-        for name in ("posts", "outcomes", "quarantine") + (() if self.rewrite_invoices else ("changes",)):
-            self.state.commit(name, batch_id)
-        self.state.commit("invoices", batch_id, new_mark)
+        names = ("posts", "outcomes", "quarantine") + (() if self.rewrite_invoices else ("changes",))
+        self.state.commit(dict.fromkeys(names, 0) | {"invoices": new_mark}, batch_id)
 
 
 def form_post_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

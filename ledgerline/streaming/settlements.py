@@ -9,7 +9,10 @@ inside ``foreachBatch``:
    invoice settled by an earlier batch is never settled again (first arrival
    wins across batches, and replays change nothing);
 3. writes the batch's settlements, receipts (original and copy) and the next
-   invoice version, and folds the batch into the running daily totals.
+   invoice version, and folds the batch into the running daily totals;
+4. records for each order whether it pays invoices only, which completes it.
+
+All tables of a batch are committed together.
 
 For very large ledgers the stream can skip the per-batch invoice rewrite
 (``rewrite_invoices=False``): each batch then settles against the base
@@ -38,6 +41,9 @@ SETTLED_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.LongType()), T.StructField("order_id", T.LongType()),
     T.StructField("date_paid", T.DateType()), T.StructField("method_id", T.IntegerType()),
 ])
+ORDER_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("invoice_only", T.BooleanType()),
+])
 DAILY_SCHEMA = T.StructType([
     T.StructField("settle_date", T.DateType()), T.StructField("settled_invoices", T.LongType()),
     T.StructField("settled_amount", money.TOTAL),
@@ -91,9 +97,9 @@ class SettlementBatches:
             F.sum("settled_invoices").cast("bigint").alias("settled_invoices"),
             money.total_sum(F.col("settled_amount")).alias("settled_amount"))
         self.state.write(merged, "daily", batch_id)
-        names = ("settlements", "invoices", "outbox", "daily") if self.rewrite_invoices else ("settlements", "outbox", "daily")
-        for name in names:
-            self.state.commit(name, batch_id)
+        self.state.write(settlement.complete_orders(events).select("order_id", "invoice_only"), "orders", batch_id)
+        names = ("settlements", "outbox", "daily", "orders") + (("invoices",) if self.rewrite_invoices else ())
+        self.state.commit(dict.fromkeys(names, 0), batch_id)
 
 
 def order_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -120,6 +126,12 @@ def settled_so_far(spark: SparkSession, state_folder: str) -> DataFrame:
     return VersionedState(spark, state_folder).read_all("settlements", SETTLED_SCHEMA)
 
 
+def completed_orders(spark: SparkSession, state_folder: str) -> DataFrame:
+    """``order_id`` of every order marked completed: all its notifications so far name invoices only."""
+    seen = VersionedState(spark, state_folder).read_all("orders", ORDER_SCHEMA)
+    return seen.groupBy("order_id").agg(F.bool_and("invoice_only").alias("done")).where("done").select("order_id")
+
+
 def daily_totals(spark: SparkSession, state_folder: str) -> DataFrame:
     """The newest running daily totals."""
     state = VersionedState(spark, state_folder)

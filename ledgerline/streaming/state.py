@@ -55,9 +55,10 @@ class VersionedState:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
         return self.read(name, batch_id)
 
-    def commit(self, name: str, batch_id: int, mark: int = 0) -> None:
-        row = self.spark.createDataFrame([(name, int(batch_id), int(mark))], LOG_SCHEMA)
-        row.write.mode("append").parquet(self.log_path)
+    def commit(self, marks: dict[str, int], batch_id: int) -> None:
+        """Record all tables of a batch, each with its mark, in one log file: readers see all of them or none."""
+        entries = [(name, int(batch_id), int(mark)) for name, mark in marks.items()]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def read_all(self, name: str, schema: T.StructType, before: int | None = None,
                  keep_batch: bool = False) -> DataFrame:

@@ -88,6 +88,11 @@ def test_settlement_stream_restart_replay_and_repeats(spark, data_dir, scratch):
     daily = settle_stream.daily_totals(spark, state)
     assert daily.agg(F.sum("settled_invoices")).first()[0] == settled_count
 
+    completed = settlement.complete_orders(events).where("invoice_only")
+    assert rows(settle_stream.completed_orders(spark, state), ["order_id"]) == rows(completed, ["order_id"]) != []
+    log = spark.read.parquet(store.log_path).withColumn("file", F.input_file_name())
+    assert log.where(F.col("batch_id") == 0).select("file").distinct().count() == 1
+
 
 def test_order_completion_stream_equals_batch(spark, data_dir, scratch):
     root = scale_root(data_dir, "odd")
