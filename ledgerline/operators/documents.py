@@ -2,18 +2,20 @@
 
 Documents are built with native string expressions row by row: an invoice
 document needs only its own row (the five line slots are columns), so no
-grouping is involved. Statements need all of a client's lines; they are split
-into parts of at most a fixed number of lines within one calendar month, and
-the parts, read in ``part`` order, form the statement newest first.
+grouping is involved. Statements need all of a client's lines; very long ones
+continue on further pages. Texts and business settings are escaped.
 """
 
 from __future__ import annotations
 
+from html import escape
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, money, text
-from ledgerline.operators.receivables import CANCELLED, PAID, UNPAID, for_clients, known_client_invoices, status_text
+from ledgerline.operators.receivables import CANCELLED, PAID, UNPAID, for_clients, status_text
 from ledgerline.settings import Settings
 from ledgerline.sources.tables import method_label
 
@@ -52,20 +54,22 @@ def instructions(settings: Settings) -> Column:
     """Payment instructions for an open invoice: bank transfer, cheque, online payment."""
     ref = text.bank_reference(F.col("id"), F.col("contact"))
     account = "".join(ch for ch in settings.account_name.upper() if ch.isalpha() or ch == " ")
+    bank = f"{escape(settings.bank_name)}, " if settings.bank_name else ""
     parts = [
-        F.concat(F.lit(f"<p>Please pay within {settings.payment_terms_days} days by bank transfer to {account}, "
-                       f"sort code {settings.sort_code}, account {settings.account_number}, quoting reference "), _esc(ref),
+        F.concat(F.lit(f"<p>Please pay within {settings.payment_terms_days} days by bank transfer to {account}, {bank}"
+                       f"sort code {escape(settings.sort_code)}, account {escape(settings.account_number)}, quoting reference "), _esc(ref),
                  F.lit(".</p>")),
     ]
     if settings.cheques:
-        parts.append(F.lit(f"<p>Cheques payable to {settings.cheque_payee}.</p>"))
+        parts.append(F.lit(f"<p>Cheques payable to {escape(settings.cheque_payee)}.</p>"))
     if settings.cart_url:
-        parts.append(F.concat(F.lit(f'<p><a href="{settings.cart_url}?invoice='), F.col("id").cast("string"),
+        parts.append(F.concat(F.lit(f'<p><a href="{escape(settings.cart_url)}?invoice='), F.col("id").cast("string"),
                               F.lit("&amp;client="), F.col("client_id").cast("string"), F.lit('">Pay online</a></p>')))
     if settings.paypal_email:
         parts.append(F.concat(
             F.lit("<p><a href=\"https://www.paypal.com/cgi-bin/webscr?cmd=_xclick&amp;business="),
-            F.lit(settings.paypal_email), F.lit("&amp;item_name="),
+            F.lit(quote(settings.paypal_email, safe="@")), F.lit("&amp;item_number="), F.col("id").cast("string"),
+            F.lit("&amp;item_name="),
             F.replace(F.url_encode(F.concat(F.lit("Invoice "), F.col("id").cast("string"))), F.lit("*"), F.lit("%2A")),
             F.lit("&amp;amount="), money.plain_amount(F.col("amount")), F.lit("&amp;currency_code=GBP\">Pay by PayPal</a></p>")))
     return F.concat(*parts)
@@ -76,22 +80,28 @@ def invoice_html(settings: Settings) -> Column:
     days = F.datediff(F.lit(settings.as_of), F.col("invoice_date"))
     title = F.concat(heading(F.col("status_id"), days), F.lit(" "), F.col("id").cast("string"))
     banner = F.when((F.col("status_id") == UNPAID) & (days > 90),
-                    F.lit("<p><strong>This invoice is more than 90 days overdue.</strong></p>")).otherwise(F.lit(""))
+                    F.lit("<p><strong>This invoice is more than 90 days overdue.</strong></p>"))
+    if settings.review_url:
+        invitation = f'<p>If we did well, please <a href="{escape(settings.review_url)}">leave a review</a>.</p>'
+        banner = banner.when((F.col("status_id") == PAID) | (days <= 30), F.lit(invitation))
+    banner = banner.otherwise(F.lit(""))
     closing = (F.when(F.col("status_id") == PAID,
                       F.concat(F.lit("<p>Thank you for your payment"),
                                F.when(method_label(F.col("method_id")).isNotNull(),
                                       F.concat(F.lit(" by "), method_label(F.col("method_id")))).otherwise(F.lit("")),
+                               F.when(F.col("date_paid").isNotNull(),
+                                      F.concat(F.lit(" on "), dates.long_date(F.col("date_paid")))).otherwise(F.lit("")),
                                F.lit(".</p>")))
                .when(F.col("status_id") == CANCELLED, F.lit("<p>This invoice has been cancelled.</p>"))
                .otherwise(instructions(settings)))
     return F.concat(
         F.lit(f'<html><head><meta charset="utf-8"><title>'), title, F.lit(f'</title></head><body style="{STYLE}">'),
         banner,
-        F.lit(f"<h2>{settings.business_name}</h2><p>{settings.business_address}<br>{settings.business_phone}</p>"),
+        F.lit(f"<h2>{escape(settings.business_name)}</h2><p>{escape(settings.business_address)}<br>{escape(settings.business_phone)}</p>"),
         F.lit("<h1>"), title, F.lit("</h1><p>Date: "), dates.long_date(F.col("invoice_date")),
         F.lit("</p><p>"), address_block(), F.lit("</p><table>"), printed_lines(),
         F.lit("<tr><th>Total</th><th style=\"text-align:right\">&pound;"), money.display_amount(F.col("amount")),
-        F.lit("</th></tr></table>"), closing, F.lit(f"<p>{settings.footer}</p></body></html>"),
+        F.lit("</th></tr></table>"), closing, F.lit(f"<p>{escape(settings.footer)}</p></body></html>"),
     )
 
 
@@ -110,50 +120,52 @@ def render_invoices(invoices: DataFrame, clients: DataFrame, settings: Settings,
     return rows.select(F.col("id").alias("invoice_id"), invoice_html(settings).alias("html"))
 
 
-LINES_PER_PART = 500
+LINES_PER_PAGE = 500
 
 
 def render_statements(invoices: DataFrame, clients: DataFrame, settings: Settings,
-                      lines_per_part: int = LINES_PER_PART, client_ids: DataFrame | None = None) -> DataFrame:
-    """Statement documents as ordered parts: (client_id, file_name, part, html).
-
-    Part 1 carries the heading and the amount due; each part holds at most
-    ``lines_per_part`` lines of one calendar month, newest first; the last part
-    closes the document. Lines are numbered inside their month by a sorted
-    (spillable) window, so only bounded chunks are ever collected into a row,
-    however many invoices one client has.
+                      lines_per_page: int = LINES_PER_PAGE, client_ids: DataFrame | None = None) -> DataFrame:
+    """One statement per client, newest line first: (client_id, file_name, part, html).
+
+    A statement of more than ``lines_per_page`` lines continues on further rows,
+    so no row grows without bound; joined in ``part`` order they are the
+    document. Part 1 carries the heading and the amount due.
+
+    A line's place is its rank within its day plus the lines of newer days. Only
+    the daily counts are brought together by client; the lines themselves
+    are spread by client and day, then by client and page.
     """
-    lines = known_client_invoices(for_clients(invoices, client_ids), clients).select(
+    lines = for_clients(invoices, client_ids).where(F.col("status_id").isin(UNPAID, PAID, CANCELLED)).select(
         "client_id", "id", "invoice_date", "status_id", money.invoice_amount().alias("amount"),
         status_text(F.col("status_id"), F.col("method_id"), F.col("date_paid")).alias("status_text"))
+    days = lines.groupBy("client_id", "invoice_date").agg(
+        F.count(F.lit(1)).alias("_n"), money.sum_when(F.col("status_id") == UNPAID, F.col("amount")).alias("_due"))
+    client = Window.partitionBy("client_id")
+    newer = client.orderBy(F.col("invoice_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    names = client_columns(clients).select("client_id", F.coalesce("company", "contact").alias("_name"))
+    places = days.select("client_id", "invoice_date", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_before"),
+                         F.sum("_n").over(client).alias("_lines"), F.sum("_due").over(client).alias("_due"))
+    places = places.join(names, "client_id")
+    in_day = Window.partitionBy("client_id", "invoice_date").orderBy(F.col("id").desc())
+    placed = lines.withColumn("_rank", F.row_number().over(in_day)).join(places, ["client_id", "invoice_date"])
+
     fragment = F.concat(F.lit("<tr><td>"), F.col("id").cast("string"), F.lit("</td><td>"), dates.long_date(F.col("invoice_date")),
                         F.lit("</td><td style=\"text-align:right\">&pound;"), money.display_amount(F.col("amount")),
                         F.lit("</td><td>"), _esc(F.col("status_text")), F.lit("</td></tr>"))
-    month = F.trunc(F.col("invoice_date"), "month")
-    in_month = Window.partitionBy("client_id", "_month").orderBy(F.col("invoice_date").desc(), F.col("id").desc())
-    chunked = lines.withColumn("_month", month).withColumn(
-        "_chunk", F.floor((F.row_number().over(in_month) - 1) / F.lit(lines_per_part)))
-    blocks = chunked.groupBy("client_id", "_month", "_chunk").agg(
+    part = F.floor((F.col("_before") + F.col("_rank") - 1) / F.lit(lines_per_page)).cast("int") + 1
+    pages = placed.withColumn("part", part).groupBy("client_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("invoice_date", "id", fragment.alias("f"))), asc=False).alias("_l"),
-        money.sum_when(F.col("status_id") == UNPAID, F.col("amount")).alias("_due"))
-    per_client = Window.partitionBy("client_id")
-    newest_first = Window.partitionBy("client_id").orderBy(F.col("_month").desc(), F.col("_chunk").asc())
-    ranked = blocks.select(
-        "client_id", F.array_join(F.transform("_l", lambda x: x["f"]), "").alias("body"),
-        F.row_number().over(newest_first).alias("part"), F.count(F.lit(1)).over(per_client).alias("_parts"),
-        F.sum("_due").over(per_client).alias("due"))
-    info = client_columns(clients).select("client_id", "company", "contact")
-    joined = ranked.join(info, "client_id", "inner")
-    name = F.coalesce(F.col("company"), F.col("contact"))
+        *[F.max(c).alias(c) for c in ("_lines", "_due", "_name")])
     head = F.concat(
         F.lit(f'<html><head><meta charset="utf-8"><title>Statement</title></head><body style="{STYLE}">'
-              f"<h2>{settings.business_name}</h2><h1>Statement for "), _esc(name),
-        F.lit("</h1><p>Amount due: &pound;"), money.display_amount(F.col("due")),
+              f"<h2>{escape(settings.business_name)}</h2><h1>Statement for "), _esc(F.col("_name")),
+        F.lit("</h1><p>Amount due: &pound;"), money.display_amount(F.col("_due")),
         F.lit("</p><table><tr><th>Invoice</th><th>Date</th><th>Amount</th><th>Status</th></tr>"))
-    html = F.concat(F.when(F.col("part") == 1, head).otherwise(F.lit("")), F.col("body"),
-                    F.when(F.col("part") == F.col("_parts"), F.lit("</table></body></html>")).otherwise(F.lit("")))
-    file_name = F.concat(text.slug_col(name), F.lit("-statement.htm"))
-    return joined.select("client_id", file_name.alias("file_name"), F.col("part").cast("int"), html.alias("html"))
+    html = F.concat(F.when(F.col("part") == 1, head).otherwise(F.lit("")),
+                    F.array_join(F.transform("_l", lambda x: x["f"]), ""),
+                    F.when(F.col("part") * lines_per_page >= F.col("_lines"), F.lit("</table></body></html>")).otherwise(F.lit("")))
+    file_name = F.concat(text.slug_col(F.col("_name")), F.lit("-statement.htm"))
+    return pages.select("client_id", file_name.alias("file_name"), "part", html.alias("html"))
 
 
 def settlement_outbox(settled: DataFrame, invoices: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
