@@ -7,13 +7,16 @@ over the stored tables; the test suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.operators import payables, reports
 from ledgerline.plans import sql
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
-from ledgerline.sources.tables import TABLES, load_ledger, read_table
+from ledgerline.sources.tables import METHODS, STATUSES, load_ledger, read_table
 
 
 def profit_and_loss(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -179,28 +182,36 @@ UNION ALL SELECT 'payment_paid_before_invoice', count(*) FROM payments WHERE dat
 
 
 def load_ledger_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Typed scan of the four ledger tables: one row per table with its row and column counts.
+    """What a load of the ledger holds, to compare with the source: a row per table and fixed code list.
 
-    Each table is read through its fixed schema (missing columns filled with
-    their defaults) and counted by a partial aggregate.
+    ``total`` and the first and last date come from the typed values, defaults
+    included. An empty or absent expense-type table is seeded.
     """
-    ledger = load_ledger(spark, root, settings)
-    frames = {"billing_clients": ledger.clients, "invoices": ledger.invoices, "payments": ledger.payments,
-              "expense_types": ledger.expense_types}
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), F.lit(len(TABLES[name])).alias("column_count"), "row_count")
-        for name, df in frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-LOAD_LEDGER_SUMMARY_SQL = """
-SELECT 'billing_clients' AS table_name, 14 AS column_count, count(*) AS row_count FROM billing_clients
-UNION ALL SELECT 'invoices', 20, count(*) FROM invoices
-UNION ALL SELECT 'payments', 10, count(*) FROM payments
-UNION ALL SELECT 'expense_types', 3, count(*) FROM expense_types
+    ledger = load_ledger(spark, root, settings, seed_if_empty=True)
+    total, day = "decimal(38,2)", F.col("invoice_date")
+    facts = {"billing_clients": (ledger.clients, None, None),
+             "invoices": (ledger.invoices, money.invoice_amount(), day),
+             "payments": (ledger.payments, F.col("amount"), day),
+             "expense_types": (ledger.expense_types, None, None)}
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"),
+                    F.sum(F.lit(None).cast(total) if amount is None else amount).cast(total).alias("total"),
+                    F.min(F.lit(None).cast("date") if date is None else date).alias("first_date"),
+                    F.max(F.lit(None).cast("date") if date is None else date).alias("last_date"),
+                    ).select(F.lit(name).alias("table_name"), "*")
+             for name, (df, amount, date) in facts.items()]
+    codes = [("invoice_statuses", len(STATUSES), None, None, None), ("payment_methods", len(METHODS), None, None, None)]
+    return reduce(DataFrame.unionByName, parts).unionByName(spark.createDataFrame(codes, parts[0].schema))
+
+
+LOAD_LEDGER_SUMMARY_SQL = f"""
+SELECT 'billing_clients' AS table_name, count(*) AS row_count, NULL::DECIMAL(38, 2) AS total, NULL::DATE AS first_date,
+       NULL::DATE AS last_date FROM billing_clients
+UNION ALL SELECT 'invoices', count(*), CAST(sum({sql.AMOUNT}) AS DECIMAL(38, 2)), min(invoice_date), max(invoice_date)
+FROM invoices i
+UNION ALL SELECT 'payments', count(*), CAST(sum(amount) AS DECIMAL(38, 2)), min(invoice_date), max(invoice_date) FROM payments
+UNION ALL SELECT 'expense_types', count(*), NULL, NULL, NULL FROM expense_types
+UNION ALL SELECT 'invoice_statuses', 3, NULL, NULL, NULL
+UNION ALL SELECT 'payment_methods', 7, NULL, NULL, NULL
 """
 
 

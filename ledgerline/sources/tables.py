@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,34 +155,9 @@ TABLES = {
 STATUSES = {1: "Unpaid", 2: "Paid", 3: "Cancelled"}
 # Payment method codes and their labels.
 METHODS = {1: "Paypal", 2: "BACS", 3: "Cheque", 4: "Cash", 5: "Credit Card", 6: "Debit Card", 7: "Direct Debit"}
-# Expense types written into an empty expense-type table; 3 and 13 are not expenses.
-SEED_EXPENSE_TYPES = [
-    (1, "Capital"),
-    (2, "Accounting"),
-    (3, "Director's Loan"),
-    (4, "Telephone"),
-    (5, "Web Servers and Domain Names"),
-    (6, "Sub-Contract Work"),
-    (7, "Supplies"),
-    (8, "Advertising and Marketing"),
-    (9, "Sundries"),
-    (10, "Printing, Postage and Stationery"),
-    (11, "Bounced Cheques"),
-    (12, "Wages"),
-    (13, "Dividends"),
-    (14, "Subscriptions"),
-    (15, "Repairs and Renewals"),
-    (16, "Business Trip Expenses"),
-    (17, "HMRC"),
-    (18, "Entertaining"),
-    (19, "Insurance"),
-    (20, "Legal and Professional"),
-    (21, "Vehicle Running"),
-    (22, "Purchases"),
-    (23, "Bank / eBay / Paypal Charges"),
-]
-NON_EXPENSE_SEEDS = (3, 13)
+# Expense types with their own rules: capital gets an allowance, loans and dividends are not expenses.
 CAPITAL_TYPE = 1
+LOAN_TYPE = 3
 DIVIDEND_TYPE = 13
 
 
@@ -230,8 +206,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return conform(raw, TABLES[name])
 
 
-def seed_expense_types(spark: SparkSession) -> DataFrame:
-    rows = [(i, name, i not in NON_EXPENSE_SEEDS) for i, name in SEED_EXPENSE_TYPES]
+def seed_expense_types(spark: SparkSession, others: dict[int, str] | None = None) -> DataFrame:
+    """The three types that reports treat specially, and the business's own ``others`` as ordinary expenses."""
+    rows = [(CAPITAL_TYPE, "Capital", True), (LOAN_TYPE, "Director's Loan", False), (DIVIDEND_TYPE, "Dividends", False)]
+    rows += [(number, name, True) for number, name in (others or {}).items()]
     return spark.createDataFrame(rows, schema_of("expense_types"))
 
 
@@ -251,10 +229,14 @@ def load_ledger(spark: SparkSession, root: str, settings: Settings = DEFAULT_SET
     """Typed scans of clients, invoices, payments and expense types.
 
     Existing expense types are kept. With ``seed_if_empty`` an empty or absent
-    expense-type table is replaced by the standard list (checked with a
-    one-row probe, not a count).
+    expense-type table is replaced by the seeded types.
     """
-    expense_types = read_table(spark, root, "expense_types", fmt)
+    try:
+        expense_types = read_table(spark, root, "expense_types", fmt)
+    except AnalysisException as error:
+        if not seed_if_empty or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        expense_types = seed_expense_types(spark)
     if seed_if_empty and expense_types.isEmpty():
         expense_types = seed_expense_types(spark)
     return Ledger(

@@ -70,4 +70,4 @@ def build(spark) -> Ledger:
     payments = spark.createDataFrame(
         [(i, s, d(b), m(a), None, t, d(p), me, mi, None) for i, s, b, a, t, p, me, mi in PAYMENTS],
         schema_of("payments"))
-    return Ledger(clients, invoices, payments, seed_expense_types(spark), SETTINGS)
+    return Ledger(clients, invoices, payments, seed_expense_types(spark, {2: "Accounting", 7: "Supplies"}), SETTINGS)

@@ -245,4 +245,19 @@ def test_older_tables_get_column_defaults_and_seeds(spark, scratch):
         spark.createDataFrame([], cols).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     seeded = load_ledger(spark, scratch, seed_if_empty=True).expense_types
     flags = {r["id"]: r["is_expense"] for r in seeded.collect()}
-    assert len(flags) == 23 and flags[3] is False and flags[13] is False and flags[1] is True
+    assert flags == {1: True, 3: False, 13: False}
+
+
+def test_absent_expense_types_are_seeded_only_on_request(spark, scratch):
+    import os
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from ledgerline.sources.tables import load_ledger
+
+    for name in ("billing_clients", "invoices", "payments"):
+        spark.createDataFrame([], "id bigint").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    with pytest.raises(AnalysisException):
+        load_ledger(spark, scratch)
+    assert load_ledger(spark, scratch, seed_if_empty=True).expense_types.count() == 3

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
-import glob
 import os
 import re
 from collections import Counter
@@ -23,7 +23,7 @@ from ledgerline.plans import receivables as receivable_jobs
 from ledgerline.plans import reports as report_jobs
 from ledgerline.plans import settlement as settlement_jobs
 from ledgerline.settings import DEFAULT_SETTINGS, Settings
-from ledgerline.sources.csv_sink import read_csv_report
+from ledgerline.sources.csv_sink import read_csv_report, write_csv_report
 from ledgerline.sources.tables import load_ledger, read_table, schema_of
 
 
@@ -150,9 +150,7 @@ def test_export_round_trip_and_empty_export(spark, data_dir, scratch):
     report = dict((k, (f, n)) for k, f, n in export_jobs.write_year_end_exports(ledger, scratch))
     for kind, (file_name, count) in report.items():
         rows = export_jobs.export_rows(ledger, kind)
-        parts = glob.glob(os.path.join(scratch, file_name, "part-*.csv"))
-        assert len(parts) == 1
-        with open(parts[0], encoding="utf-8") as handle:
+        with open(os.path.join(scratch, file_name), encoding="utf-8") as handle:
             assert handle.readline().strip().split(",") == rows.columns
         back = read_csv_report(spark, os.path.join(scratch, file_name), rows.schema).collect()
         assert [tuple(r) for r in back] == [tuple(r) for r in rows.collect()]
@@ -165,6 +163,38 @@ def test_export_round_trip_and_empty_export(spark, data_dir, scratch):
     assert dict((k, (f, n)) for k, f, n in again) == report
 
 
+def test_csv_report_keeps_order_and_odd_text(spark, scratch):
+    # Made-up texts with characters that a CSV file must quote.
+    texts = ["", None, ' padded ', 'say "hi"', "a,b", "two\nlines", "\r\n", "é"]
+    rows = spark.createDataFrame(list(enumerate(texts * 50)), "n int, t string").repartition(7).orderBy("n")
+    report = write_csv_report(rows, scratch, "odd.csv")
+    assert os.path.isfile(os.path.join(scratch, "odd.csv"))
+    back = read_csv_report(spark, os.path.join(scratch, "odd.csv"), rows.schema)
+    assert [tuple(r) for r in back.collect()] == list(enumerate(texts * 50))
+    assert back.exceptAll(read_csv_report(spark, report.parts, rows.schema, header=False)).isEmpty()
+
+
+def test_statement_is_one_row_until_a_page_is_full(spark):
+    ledger = H.build(spark)
+    whole = {r["client_id"]: r for r in documents.render_statements(ledger.invoices, ledger.clients, H.SETTINGS).collect()}
+    paged = documents.render_statements(ledger.invoices, ledger.clients, H.SETTINGS, lines_per_page=2).collect()
+    assert {r["part"] for r in whole.values()} == {1} and max(r["part"] for r in paged) > 1
+    for client, row in whole.items():
+        pages = sorted((r["part"], r["html"]) for r in paged if r["client_id"] == client)
+        assert [n for n, _ in pages] == list(range(1, len(pages) + 1))
+        assert "".join(html for _, html in pages) == row["html"]
+
+
+def test_documents_invite_reviews_and_escape_settings(spark):
+    ledger = H.build(spark)
+    settings = dataclasses.replace(H.SETTINGS, business_name="Salt & Sons", review_url="https://reviews.example/?a=1&b=2",
+                                   paypal_email="pay@example.com")
+    pages = {r["invoice_id"]: r["html"] for r in documents.render_invoices(ledger.invoices, ledger.clients, settings).collect()}
+    assert all("<h2>Salt &amp; Sons</h2>" in html for html in pages.values())
+    assert 'href="https://reviews.example/?a=1&amp;b=2"' in pages[1] and "by BACS on 6th April 2024" in pages[1]
+    assert "item_number=6&amp;" in pages[6] and settings.bank_name in pages[6]
+
+
 def test_statement_parts_cover_every_line(spark):
     ledger = H.build(spark)
     parts = documents.render_statements(ledger.invoices, ledger.clients, H.SETTINGS).collect()
