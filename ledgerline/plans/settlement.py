@@ -172,5 +172,5 @@ def render_invoice_documents(spark: SparkSession, root: str, settings: Settings
 
 
 def render_client_statements(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """HTML statement documents per client, as ordered monthly parts."""
+    """HTML statement per client; very long ones continue on further rows, in ``part`` order."""
     return documents.render_statements(read_table(spark, root, "invoices"), read_table(spark, root, "billing_clients"), settings)
