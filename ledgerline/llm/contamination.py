@@ -1,16 +1,15 @@
 """Benchmark decontamination: find documents that carry test items.
 
-Every test item is represented by rare word trigrams: of each stretch of
-``SEED_SPACING`` consecutive trigrams, the one that the fewest documents hold.
-An item made of common phrases still has seeds, and a passage that very many
-documents copied is still found. Documents that share a seed with an item are
-aligned with it by Smith-Waterman over words, which tolerates replaced, added
-and removed words. The score is the best local alignment (one for an equal
-word, minus a half for a different, added or removed one) over the item's length.
-
-The corpus is scanned twice, once to count trigrams and once for the seeds. A
-bitmap of fixed size tells the scans which trigrams matter at all; exact joins
-follow, so a full bitmap costs time and never results.
+Every word trigram of a test item is a seed: an edit breaks the trigrams that it
+touches, and nothing tells beforehand which ones a copy keeps. The stretch of a
+document around shared seeds is aligned with the item by Smith-Waterman over
+words, which tolerates replaced, added and removed words. The score is the best
+local alignment (one for an equal word, minus a half for a different, added or
+removed one) over the item's length. A copy without three words in a row of its
+item has no seed and is not found.
+
+The corpus is scanned once. A bitmap of fixed size tells the scan which trigrams
+matter at all; exact joins follow, so a full bitmap costs time and never results.
 
 Words are compared in lower case and without outer punctuation. Defined results
 for odd input: NULL and blank texts, and items of fewer than three words, match
@@ -20,6 +19,7 @@ matter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +32,14 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import read_table, written
 
 GRAM_WORDS = 3
-SEED_SPACING = 3
 MIN_SCORE = 0.4
 DIFFERENT = 0.5
 
 #: The bitmap has this many 64-bit cells (8 MB), whatever the size of the benchmark.
 BITMAP_CELLS = 1 << 20
 REMEMBERED_WORDS = 1 << 18
+#: Words of document stretches that a task holds before it passes them on.
+WORDS_AT_ONCE = 1 << 18
 
 _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _OUTER = " .,;:!?\"'()[]{}<>|*#$%&-_"
@@ -110,88 +111,86 @@ def _item_words(items: DataFrame) -> DataFrame:
 
 
 def _item_grams(words: DataFrame) -> DataFrame:
-    """``item_id``, ``at`` and ``gram`` for every trigram of the test items."""
+    """``item_id`` and ``gram`` for every trigram of the test items."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for item, marks in zip(frame["item_id"], frame["words"]):
                 grams = grams_of(np.asarray(marks, np.int64).view(np.uint64))
-                yield pd.DataFrame({"item_id": item, "at": np.arange(len(grams)), "gram": grams.view(np.int64)})
+                yield pd.DataFrame({"item_id": item, "gram": grams.view(np.int64)})
 
-    return words.mapInPandas(run, "item_id long, at long, gram long")
+    return words.mapInPandas(run, "item_id long, gram long").distinct()
 
 
-def _document_counts(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """``gram`` and ``n_docs`` over the whole corpus, for trigrams that the bitmap lists."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+def _reach(n_words: int, min_score: float) -> int:
+    """How far a copy of an item can stretch: beyond that, added words cost more than the score allows."""
+    return math.ceil(n_words * (3 - 2 * min_score))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for text in batch.column(0):
-                grams = grams_of(_marks.of(text.as_py()))
-                found.append(np.unique(grams[_listed(shared.value, grams)]))
-            grams, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n_docs"))
-
-
-def _seed_hits(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
-    """Places in documents with a listed trigram, each with ``reach`` words on both sides."""
+def _seed_stretches(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
+    """Stretches of documents with listed trigrams (``grams`` at ``places``) and ``reach`` words on both sides."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    names = ["doc_id", "passage", "grams", "places"]
+    kinds = [pa.int64(), *[pa.list_(pa.int64())] * 3]
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, held = [], 0
             for doc, text in zip(batch.column(0), batch.column(1)):
                 marks = _marks.of(text.as_py())
                 grams = grams_of(marks)
                 places = np.flatnonzero(_listed(shared.value, grams))
-                for at in range(0, len(places), 256):
-                    part = places[at : at + 256]
-                    passages = [marks[max(0, p - reach) : p + reach].view(np.int64) for p in part]
-                    edges = np.cumsum([0, *map(len, passages)]).astype(np.int32)
-                    columns = [
-                        pa.array([doc.as_py()] * len(part), pa.int64()),
-                        pa.array(grams[part].view(np.int64)),
-                        pa.array(np.minimum(part, reach)),
-                        pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(passages))),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "gram", "place", "passage"])
+                while len(places):
+                    part, places = np.split(places, [np.searchsorted(places, places[0] + reach, "right")])
+                    start = max(0, part[0] - reach)
+                    passage = marks[start : part[-1] + GRAM_WORDS + reach]
+                    rows.append((doc.as_py(), passage.view(np.int64), grams[part].view(np.int64), part - start))
+                    held += len(passage)
+                    if held >= WORDS_AT_ONCE:
+                        yield packed(rows)
+                        rows, held = [], 0
+            if rows:
+                yield packed(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, gram long, place long, passage array<long>"
+        run, "doc_id long, passage array<long>, grams array<long>, places array<long>"
     )
 
 
-def _scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        scores = []
-        for words, passage, at, place in zip(frame["words"], frame["passage"], frame["at"], frame["place"]):
-            start, n = place - at, len(words)
-            same = start >= 0 and np.array_equal(passage[start : start + n], words)
-            near = passage[max(0, start - n // 4) : start + n + n // 4 + 1]
-            scores.append(1.0 if same else align(words, near) / n)
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "item_id": frame["item_id"], "score": scores})
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` for each test item that a document carries.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     """
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            scores = []
+            for words, passage, first, last in zip(frame["words"], frame["passage"], frame["first"], frame["last"]):
+                reach = _reach(len(words), min_score)
+                near = passage[max(0, first - reach) : last + GRAM_WORDS + reach]
+                # No alignment has more equal words than the passage shares with the item.
+                most = np.isin(words, near).sum() / len(words)
+                scores.append(align(words, near) / len(words) if most >= min_score else 0.0)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "item_id": frame["item_id"], "score": scores})
+
     words = written(_item_words(items), "item-words")
     grams = written(_item_grams(words), "item-grams")
-    counts = _document_counts(docs, _bitmap(grams))
-    counted = grams.join(counts, "gram", "left").withColumn("n_docs", F.coalesce("n_docs", F.lit(0)))
-    rarest = F.min(F.struct("n_docs", "gram", "at")).alias("seed")
-    seeds = counted.groupBy("item_id", F.floor(F.col("at") / SEED_SPACING)).agg(rarest)
-    seeds = written(seeds.select("item_id", "seed.gram", "seed.at"), "item-seeds")
     longest = words.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0]
-    hits = _seed_hits(docs, _bitmap(seeds), longest + longest // 4 + GRAM_WORDS)
-    pairs = hits.join(seeds, "gram").join(words, "item_id").select("doc_id", "item_id", "words", "passage", "at", "place")
-    scored = pairs.mapInPandas(_scores, "doc_id long, item_id long, score double")
-    return scored.groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= min_score)
+    stretches = _seed_stretches(docs, _bitmap(grams), _reach(longest, min_score))
+    stretches = written(stretches.withColumn("stretch", F.monotonically_increasing_id()), "seed-stretches")
+    hits = stretches.select("stretch", F.explode(F.arrays_zip(F.col("grams").alias("gram"), F.col("places").alias("place"))).alias("hit"))
+    pairs = hits.select("stretch", "hit.*").join(grams, "gram").groupBy("stretch", "item_id")
+    pairs = pairs.agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    pairs = pairs.join(stretches.select("stretch", "doc_id", "passage"), "stretch").join(words, "item_id")
+    scored = pairs.select("doc_id", "item_id", "words", "passage", "first", "last").mapInPandas(
+        score, "doc_id long, item_id long, score double"
+    )
+    scored = scored.where(F.col("score") >= min_score)
+    return scored.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

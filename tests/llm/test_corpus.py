@@ -102,6 +102,20 @@ def test_contamination_finds_copies_and_edits(spark, docs, none):
     assert contamination.find_contamination(docs, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_contamination_finds_evenly_edited_copies(spark, every):
+    # Made-up items; each document is one of them with every 4th or 5th word replaced.
+    texts = [" ".join(f"w{item}x{k}" for k in range(24 + item)) for item in range(12)]
+    edited = [" ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(t.split())) for t in texts]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    made = spark.createDataFrame([(i, f"{PROSE} {t} {PROSE}") for i, t in enumerate(edited)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contamination.find_contamination(made, items).collect()}
+    assert set(found) == {(i, i) for i in range(12)}
+    for (item, _), score in found.items():
+        n = 24 + item
+        assert score == pytest.approx((n - n // every - 0.5 * ((n - 1) // every)) / n)
+
+
 def test_mix_comes_near_its_targets(docs, none):
     rows = mixing.mix_documents(docs).collect()
     assert len(rows) == len(ROWS) and all(r.taken <= 3 * r["size"] for r in rows)
