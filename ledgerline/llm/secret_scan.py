@@ -38,6 +38,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 CLASSES = (
     (re.compile(r"[0-9a-fA-F]+"), 20, 2.8, (str.isdigit, str.isalpha)),
     (re.compile(r"[A-Z0-9]+"), 20, 3.3, (str.isdigit, str.isupper)),
+    (re.compile(r"[a-z0-9]+"), 20, 3.3, (str.isdigit, str.islower)),
     (re.compile(r"[A-Za-z0-9+/_-]+"), 20, 3.6, (str.isdigit, str.isupper, str.islower)),
 )
 #: Harmless strings that look random: UUIDs, dated names and paths, counting sequences, placeholders.

@@ -162,6 +162,12 @@ def test_scanners_find_made_up_secrets_and_addresses(docs):
     assert (people[8].n_email, people[0].spans) == (1, "")
 
 
+def test_secret_scan_finds_lower_case_keys():
+    # A made-up key without capitals that is not hexadecimal.
+    assert secret_scan.find_secrets("see k3j9x0q2mz8v7w1p5r4t here") == [(4, 3, 24)]
+    assert secret_scan.find_secrets("see internationalisationally here") == []
+
+
 def test_candidate_model_holds_on_unseen_examples():
     model, thresholds = personal_data.train()
     rows = personal_data.labelled_examples(seed=99, n=900)
