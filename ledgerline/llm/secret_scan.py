@@ -4,8 +4,9 @@ Three patterns find assigned credentials, access-key ids and long hexadecimal
 strings. Beyond them, every long run of key characters is a candidate. A window
 slides over the candidate's stretches of each character class, and the Shannon
 entropy of the window follows from counts that change by one character in and
-one out. Windows above the class's threshold make a span. An allow-list drops
-candidates that look random and are harmless, such as UUIDs and placeholders.
+one out. Windows above the class's threshold make a span. Parts
+that look random and are harmless, such as UUIDs, dates and placeholders, are cut
+out first; what stands beside them is scanned.
 
 A span is ``kind:start:end`` in code points, end exclusive. Defined results for
 odd input: a NULL text is empty and has no spans; repeated rows each get a
@@ -41,12 +42,22 @@ CLASSES = (
     (re.compile(r"[a-z0-9]+"), 20, 3.3, (str.isdigit, str.islower)),
     (re.compile(r"[A-Za-z0-9+/_-]+"), 20, 3.6, (str.isdigit, str.isupper, str.islower)),
 )
-#: Harmless strings that look random: UUIDs, dated names and paths, counting sequences, placeholders.
-ALLOWED = re.compile(
-    r"[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}|.*(19|20)[0-9]{2}[-/][01][0-9][-/][0-3][0-9].*"
-    r"|.*(example|placeholder|changeme|0123456789|abcdefgh|xxxx).*|([a-z]+[-_/])+[a-z]*[0-9]{0,4}",
+#: Harmless parts that look random, with a separator on each side: UUIDs, dates, counting sequences, placeholders.
+HARMLESS = re.compile(
+    r"[-_/]?(?:(?<![a-z0-9])[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}(?![a-z0-9])"
+    r"|(?:19|20)[0-9]{2}[-/][01][0-9][-/][0-3][0-9]"
+    r"|example|placeholder|changeme|0123456789|abcdefgh|x{4,})[-_/]?",
     re.IGNORECASE,
 )
+#: Names and paths made of words, perhaps with a number at the end.
+WORDY = re.compile(r"([a-z]+[-_/])+[a-z]*[0-9]{0,4}", re.IGNORECASE)
+
+
+def suspect_parts(run: str) -> list[tuple[int, str]]:
+    """What is left of ``run`` without its harmless parts, each piece with its start."""
+    edges = [0, *(edge for m in HARMLESS.finditer(run) for edge in m.span()), len(run)]
+    parts = [(start, run[start:end]) for start, end in zip(edges[::2], edges[1::2])]
+    return [(start, part) for start, part in parts if part and not part.isalpha() and not WORDY.fullmatch(part)]
 
 
 def random_stretches(run: str) -> list[tuple[int, int]]:
@@ -87,12 +98,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(spans)
     for candidate in CANDIDATE.finditer(text):
-        run, at = candidate.group(), candidate.start()
-        if run.isalpha() or ALLOWED.fullmatch(run):
-            continue
-        for start, end in random_stretches(run):
-            if not any(s <= at + start and at + end <= e for s, _, e in known):
-                spans.append((at + start, 3, at + end))
+        for offset, part in suspect_parts(candidate.group()):
+            at = candidate.start() + offset
+            for start, end in random_stretches(part):
+                if not any(s <= at + start and at + end <= e for s, _, e in known):
+                    spans.append((at + start, 3, at + end))
     return sorted(spans)
 
 

@@ -168,6 +168,13 @@ def test_secret_scan_finds_lower_case_keys():
     assert secret_scan.find_secrets("see internationalisationally here") == []
 
 
+@pytest.mark.parametrize("before", ["uploads/2024/01/15/", "example_", "123e4567-e89b-12d3-a456-426614174000/"])
+def test_secret_scan_finds_keys_beside_harmless_parts(before):
+    key = "aGk3Zm9Qd2xLs8TzVb1NcR5y"  # made up
+    assert secret_scan.find_secrets(before + key) == [(len(before), 3, len(before) + len(key))]
+    assert secret_scan.find_secrets(before + "Holiday-Photos-Beach-12") == []
+
+
 def test_candidate_model_holds_on_unseen_examples():
     model, thresholds = personal_data.train()
     rows = personal_data.labelled_examples(seed=99, n=900)
