@@ -34,6 +34,11 @@ def words_of(text: Column) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, GAP))
 
 
+def row_key() -> Column:
+    """A key of a document's id and text, which tells rows without an id or with a repeated one apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """The rows of ``df``, written once to the shared folder and read back.
 

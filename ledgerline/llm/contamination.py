@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, written
+from ledgerline.llm.common import read_table, row_key, written
 
 GRAM_WORDS = 3
 MIN_SCORE = 0.4
@@ -195,8 +195,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents that carry no test item."""
-    found = find_contamination(docs, items, min_score).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = find_contamination(keyed, items, min_score).select(F.col("doc_id").alias("found_key")).distinct()
+    return docs.join(found, row_key() == F.col("found_key"), "left_anti")
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:

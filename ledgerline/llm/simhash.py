@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, written
+from ledgerline.llm.common import read_table, row_key, written
 from ledgerline.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -72,14 +72,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every document."""
+    """``doc_id``, ``key`` (of the row) and ``fp`` (the fingerprint as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fp"])
+            marks = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(2)), np.uint64, len(batch))
+            columns = [batch.column(0), batch.column(1), pa.array(marks.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fp long")
+    keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
+    return keyed.mapInArrow(run, "doc_id long, key long, fp long")
 
 
 class Branch:
@@ -207,38 +209,42 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return leaves.groupBy("half", "leaf").applyInPandas(search, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``key``, ``fp``, ``root`` (a fingerprint that names the group) and ``component_id`` of every document."""
+    own = written(fingerprints(docs, shingle_words), "fingerprints")
+    marks = written(own.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(written(near_links(marks, max_bits), "fingerprint-links"))
+    linked = marks.join(roots, marks["fp"] == roots["node"]).select("fp", "root", "first_id")
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = linked.join(smallest, "root").select("fp", "root", "component_id")
+    component = F.coalesce("component_id", "first_id").alias("component_id")
+    groups = marks.join(named, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), component)
+    return own.join(written(groups, "fingerprint-groups"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that links reach from the
     document, itself included.
     """
-    own = written(fingerprints(docs, shingle_words), "fingerprints")
-    marks = written(own.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(written(near_links(marks, max_bits), "fingerprint-links"))
-    linked = marks.join(roots, marks["fp"] == roots["node"]).select("fp", "root", "first_id")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "root").select("fp", "component_id")
-    groups = written(
-        marks.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id")),
-        "fingerprint-groups",
-    )
-    return own.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest ``doc_id``.
 
-    Of repeated rows with that id one row stays. A group in which no document
-    has an id keeps one row.
+    A document without an id stays only if none of its group has one. Of
+    repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    counts = firsts.groupBy("kept_id").agg(F.count("*").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"))
-    rows = rows.join(counts, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+    members = _grouped(docs, shingle_words, max_bits).groupBy("root", "doc_id", "key").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "copies")
+    firsts = members.groupBy("root").agg(F.min(order).alias("first"))
+    firsts = firsts.select(F.col("first.key").alias("kept_key"), "first.copies")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    rows = rows.join(firsts, F.col("key") == F.col("kept_key"))
     single = rows.where("copies = 1").select("row.*")
-    repeated = rows.where("copies > 1").select("row.*").dropDuplicates(["doc_id"])
+    repeated = rows.where("copies > 1").dropDuplicates(["key"]).select("row.*")
     return single.unionByName(repeated)
 
 

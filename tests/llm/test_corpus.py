@@ -102,6 +102,21 @@ def test_contamination_finds_copies_and_edits(spark, docs, none):
     assert contamination.find_contamination(docs, items.where("false")).count() == 0
 
 
+def test_documents_without_own_id_are_kept_apart(spark):
+    item = "the quick heron crossed nine silver rivers before dawn while old millers counted their grain in silence"
+    texts = [" ".join(f"{name}{k}" for k in range(80)) for name in ("ash", "elm", "oak", "fir")]
+    # Made-up rows: two texts without an id, one of them twice, and two texts under one id.
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert Counter(left) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
+
+    carriers = spark.createDataFrame([(None, item), (7, item)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = contamination.drop_contaminated(docs.unionByName(carriers), items).collect()
+    assert Counter((r.doc_id, r.text) for r in clean) == Counter(rows)
+
+
 @pytest.mark.parametrize("every", [4, 5])
 def test_contamination_finds_evenly_edited_copies(spark, every):
     # Made-up items; each document is one of them with every 4th or 5th word replaced.
