@@ -1,44 +1,60 @@
-"""Shared building blocks: sequential id assignment."""
+"""Shared building blocks: stored intermediates and sequential ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_dir
+
+PLACE_BITS = 33
+
+
+def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
+    """Store an intermediate result with a reliable checkpoint in the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def range_sorted(df: DataFrame, order: list[Column], partitions: int | None = None,
+                 persist: Callable[[DataFrame, str], DataFrame] = checkpointed) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, stored, with its place in the new columns ``_part`` and ``_pos``.
+
+    Every row of a partition comes before every row of the next one. The rows
+    are stored because a second run of the same plan may draw other range bounds.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # The id of a row is its partition's index, then PLACE_BITS bits for its place in the partition.
+    placed = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    stored = persist(placed, "sorted")
+    return stored.withColumn("_part", F.shiftright("_place", PLACE_BITS)).withColumn(
+        "_pos", F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)).drop("_place")
+
 
-def assign_sequential_ids(df: DataFrame, order_col: str, start_after: int, id_col: str = "id",
-                          buckets: int | None = None) -> DataFrame:
-    """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_col`` (unique, not NULL).
+def assign_sequential_ids(df: DataFrame, order_col: str | list[Column], start_after: int, id_col: str = "id",
+                          buckets: int | None = None,
+                          persist: Callable[[DataFrame, str], DataFrame] = checkpointed) -> DataFrame:
+    """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_col`` (unique), or in the order of sort columns.
 
-    There is no global window. Rows are split into range buckets of the order
-    key (bounds from an approximate quantile pass), numbered inside each
-    bucket, and shifted by the running count of the buckets before them. Only
-    the per-bucket counts (one row per bucket) cross a single task, and the
-    result is the same for any partitioning or retry because every step is a
-    function of the order key.
+    There is no global window. The rows are range-partitioned and sorted (see
+    ``range_sorted``), and each partition's rows are shifted by the row count of
+    the partitions before it. Only these counts, one row per partition, cross a
+    single task. The plan is the same for any number of partitions, and with a
+    unique order so are the ids.
 
     ``start_after`` is the high-water mark, normally the largest id issued so
     far (see ``high_water_mark``); deleted ids are never reused.
     """
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    default = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
-    n = max(1, buckets or default)
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n > 1 else []
-    key = F.col(order_col)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(key > F.lit(b), 1).otherwise(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = offsets.withColumn("_mark", F.lit(int(start_after)).cast("bigint"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    numbered = tagged.withColumn("_pos", within).join(F.broadcast(offsets), "_bucket", "inner")
-    new_id = (F.col("_mark") + F.col("_offset") + F.col("_pos")).cast("bigint")
-    return numbered.withColumn(id_col, new_id).drop("_bucket", "_pos", "_offset", "_mark")
+    order = [F.col(order_col)] if isinstance(order_col, str) else order_col
+    placed = range_sorted(df, order, buckets, persist)
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_part", "inner")
+    new_id = F.lit(int(start_after)).cast("bigint") + F.col("_offset") + F.col("_pos") + 1
+    return numbered.withColumn(id_col, new_id.cast("bigint")).drop("_part", "_pos", "_offset")
 
 
 def high_water_mark(table: DataFrame, id_col: str = "id") -> int:

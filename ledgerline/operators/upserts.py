@@ -28,13 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.common import assign_sequential_ids
-from ledgerline.session import shared_dir
-
-def checkpointed(df: DataFrame, name: str) -> DataFrame:
-    """Store an intermediate result with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from ledgerline.operators.common import assign_sequential_ids, checkpointed
 
 
 def apply_posts(table: DataFrame, posts: DataFrame, start_after: int,
