@@ -18,7 +18,7 @@ def checkpointed(df: DataFrame, name: str = "") -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def range_sorted(df: DataFrame, order: list[Column], partitions: int | None = None,
+def range_sorted(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "sorted",
                  persist: Callable[[DataFrame, str], DataFrame] = checkpointed) -> DataFrame:
     """``df`` range-partitioned and sorted by ``order``, stored, with its place in the new columns ``_part`` and ``_pos``.
 
@@ -28,7 +28,7 @@ def range_sorted(df: DataFrame, order: list[Column], partitions: int | None = No
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     # The id of a row is its partition's index, then PLACE_BITS bits for its place in the partition.
     placed = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
-    stored = persist(placed, "sorted")
+    stored = persist(placed, name)
     return stored.withColumn("_part", F.shiftright("_place", PLACE_BITS)).withColumn(
         "_pos", F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)).drop("_place")
 
@@ -48,7 +48,7 @@ def assign_sequential_ids(df: DataFrame, order_col: str | list[Column], start_af
     far (see ``high_water_mark``); deleted ids are never reused.
     """
     order = [F.col(order_col)] if isinstance(order_col, str) else order_col
-    placed = range_sorted(df, order, buckets, persist)
+    placed = range_sorted(df, order, buckets, f"sorted_for_{id_col}", persist)
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
