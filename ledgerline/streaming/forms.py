@@ -1,12 +1,17 @@
 """Applying invoice form posts as they arrive.
 
-Posts are read with a file-source stream and deduplicated by ``post_id`` in
-Spark's state store, so a post delivered twice, even in different batches,
-applies once. Each micro-batch is cleaned and applied with the batch ingest
-rules (``ledgerline.operators.upserts``) to the newest invoice version; new
-ids continue from the high-water mark carried in the version log, so the ids
-match a single batch run over the same posts. Rejected posts are appended to
-the quarantine, one part per batch.
+Each micro-batch is cleaned and applied with the batch ingest rules
+(``ledgerline.operators.upserts``) to the newest invoice version; new ids
+continue from the high-water mark carried in the version log, so the ids match a
+single batch run over the same posts. Rejected posts are appended to the
+quarantine, one part per batch.
+
+Posts count by ``post_id``, not by arrival. The version log remembers the highest
+post applied. When a batch brings a post at or below it, delivered late or twice,
+every post received so far is applied again to the invoices as they were before the
+stream. A late save thus never overwrites a newer one, and after every batch
+the table is what a batch ingest of the posts so far gives. A late post that
+inserts an invoice moves the numbers of those inserted by later posts.
 """
 
 from __future__ import annotations
@@ -75,32 +80,46 @@ class FormBatches:
         return overlay(self.base, changes), mark
 
     def __call__(self, posts: DataFrame, batch_id: int) -> None:
-        table, mark = self.current_table(batch_id)
         cleaned = self.state.write(clean_invoice_forms(posts, NO_SUCH_ID), "posts", batch_id)
+        lowest, highest = cleaned.agg(F.min("post_id"), F.max("post_id")).first()
+        applied = self.state.latest("posts", batch_id)
+        table, mark = self.current_table(batch_id)
+        fresh = cleaned
+        late = applied is not None and lowest is not None and lowest <= applied[1]
+        if late:
+            earlier = self.state.read_all("posts", cleaned.schema, before=batch_id)
+            fresh = cleaned.join(earlier.select("post_id"), "post_id", "left_anti")
+            table, mark = self.base, self.base_mark()
+            cleaned = earlier.unionByName(cleaned)
         next_table, outcomes, rejected = apply_posts(table, cleaned, mark)
         stored_outcomes = self.state.write(outcomes, "outcomes", batch_id)
-        self.state.write(rejected, "quarantine", batch_id)
+        self.state.write(rejected.join(fresh.select("post_id").distinct(), "post_id", "left_semi").select(rejected.columns),
+                         "quarantine", batch_id)
         if self.rewrite_invoices:
             self.state.write(next_table, "invoices", batch_id)
         else:
-            touched = stored_outcomes.where(F.col("outcome").isin(*APPLIED)).select("id").distinct()
+            touched = stored_outcomes.where(F.col("outcome").isin(*APPLIED)).select("id")
+            if late:
+                touched = touched.union(self.state.read_all("changes", self.change_schema(), before=batch_id).select("id"))
+            touched = touched.distinct()
             live = next_table.join(touched, "id", "left_semi").withColumn("_deleted", F.lit(False))
             gone = touched.join(next_table.select("id"), "id", "left_anti")
             markers = gone.select("id", F.lit(True).alias("_deleted"),
                                   *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.base.schema.fields if f.name != "id"])
             self.state.write(live.unionByName(markers).select(*self.change_schema().fieldNames()), "changes", batch_id)
         inserted = stored_outcomes.where(F.col("outcome") == "inserted").agg(F.max("id")).first()[0]
-        new_mark = max(mark, int(inserted or 0))
-        names = ("posts", "outcomes", "quarantine") + (() if self.rewrite_invoices else ("changes",))
-        self.state.commit(dict.fromkeys(names, 0) | {"invoices": new_mark}, batch_id)
+        names = ("outcomes", "quarantine") + (() if self.rewrite_invoices else ("changes",))
+        seen = max(highest or 0, applied[1] if applied else 0)
+        self.state.commit(dict.fromkeys(names, 0) | {"posts": seen, "invoices": max(mark, int(inserted or 0))}, batch_id)
+        self.state.forget_older("invoices", batch_id)
 
 
 def form_post_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file-source stream of raw invoice form posts, with repeated posts dropped."""
+    """A file-source stream of raw invoice form posts, repeated posts included."""
     reader = spark.readStream.schema(schema_of("invoice_forms"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).dropDuplicates(["post_id"])
+    return reader.parquet(source)
 
 
 def start_form_ingest(posts: DataFrame, invoices: DataFrame, state_folder: str, checkpoint: str,

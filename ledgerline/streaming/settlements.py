@@ -100,6 +100,8 @@ class SettlementBatches:
         self.state.write(settlement.complete_orders(events).select("order_id", "invoice_only"), "orders", batch_id)
         names = ("settlements", "outbox", "daily", "orders") + (("invoices",) if self.rewrite_invoices else ())
         self.state.commit(dict.fromkeys(names, 0), batch_id)
+        for name in ("invoices", "daily"):
+            self.state.forget_older(name, batch_id)
 
 
 def order_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

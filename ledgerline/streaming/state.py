@@ -5,6 +5,11 @@ micro-batch, at a path named by the batch id. Batch ``n`` reads the newest
 version committed before ``n`` and overwrites its own version, so a replay of
 batch ``n`` after a failure produces the same files. A small Parquet log
 records which versions are complete; it is the only thing ever appended.
+
+Versions that a stream no longer needs are removed as it goes: of a table that
+each batch writes anew, the newest committed version and the one before it stay,
+which is what a replay of the last batch reads. A run removes only versions that
+it wrote itself.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ class VersionedState:
         self.spark = spark
         self.folder = folder
         self.log_path = os.path.join(folder, "_versions")
+        self._written: dict[str, list[int]] = {}
 
     def path(self, name: str, batch_id: int) -> str:
         return os.path.join(self.folder, name, f"batch={batch_id}")
@@ -53,8 +59,19 @@ class VersionedState:
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        self._written.setdefault(name, []).append(batch_id)
         return self.read(name, batch_id)
 
+    def forget_older(self, name: str, batch_id: int) -> None:
+        """Remove this run's versions of ``name`` that neither readers nor a replay of ``batch_id`` need."""
+        newest = self.latest(name, batch_id)
+        needed = newest[0] if newest else batch_id
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for old in [b for b in self._written.get(name, []) if b < needed]:
+            path = hadoop.Path(self.path(name, old))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written[name].remove(old)
+
     def commit(self, marks: dict[str, int], batch_id: int) -> None:
         """Record all tables of a batch, each with its mark, in one log file: readers see all of them or none."""
         entries = [(name, int(batch_id), int(mark)) for name, mark in marks.items()]

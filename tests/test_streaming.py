@@ -6,9 +6,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import scale_root
+from ledgerline.functions.forms import NO_SUCH_ID
 from ledgerline.operators import settlement
 from ledgerline.operators.cleansing import clean_invoice_forms
 from ledgerline.operators.common import high_water_mark
@@ -155,3 +157,37 @@ def test_incremental_form_stream_matches_batch_ingest(spark, data_dir, scratch):
     expected, _, _ = apply_posts(invoices, clean_invoice_forms(forms), high_water_mark(invoices))
     assert rows(got, invoices.columns) == rows(expected, invoices.columns)
     assert not os.path.exists(os.path.join(state, "invoices"))
+
+
+@pytest.mark.parametrize("rewrite", [True, False])
+def test_posts_delivered_out_of_order_give_the_batch_result(spark, data_dir, scratch, rewrite):
+    root = os.path.join(data_dir, "sf0.001")
+    invoices = read_table(spark, root, "invoices")
+    forms = read_table(spark, root, "invoice_forms")
+    handler = form_stream.FormBatches(spark, invoices, VersionedState(spark, os.path.join(scratch, "state")), rewrite)
+    # The second third of the posts arrives first, the first third last, and some arrive twice.
+    for batch, part in enumerate(("post_id % 3 = 1 and post_id > 40", "post_id % 3 = 2", "post_id % 3 <> 2 or post_id < 20")):
+        handler(forms.where(part), batch)
+    got = form_stream.current_invoices(spark, os.path.join(scratch, "state"), invoices)
+    expected, _, rejected = apply_posts(invoices, clean_invoice_forms(forms, NO_SUCH_ID), high_water_mark(invoices))
+    assert rows(got, invoices.columns) == rows(expected, invoices.columns)
+    quarantine = handler.state.read_all("quarantine", rejected.schema)
+    assert rows(quarantine.distinct(), ["post_id"]) == rows(rejected, ["post_id"]) != []
+    assert quarantine.distinct().count() == quarantine.select("post_id").distinct().count()
+
+
+def test_old_versions_are_removed_and_the_last_batch_can_be_replayed(spark, scratch):
+    table = spark.range(5).withColumn("name", F.lit("a"))
+    earlier = VersionedState(spark, scratch)
+    earlier.write(table, "t", 0)
+    earlier.commit({"t": 0}, 0)
+    store = VersionedState(spark, scratch)
+    for batch in range(1, 12):
+        found = store.latest("t", batch)
+        store.write(store.read("t", found[0]).withColumn("name", F.concat("name", F.lit("b"))), "t", batch)
+        store.commit({"t": 0}, batch)
+        store.forget_older("t", batch)
+        # What another run wrote stays, then the newest version and the one a replay starts from.
+        assert sorted(os.listdir(os.path.join(scratch, "t"))) == sorted({"batch=0", f"batch={batch - 1}", f"batch={batch}"})
+    replayed = store.read("t", store.latest("t", 11)[0]).withColumn("name", F.concat("name", F.lit("b")))
+    assert rows(replayed, ["id", "name"]) == rows(store.read("t", 11), ["id", "name"])
