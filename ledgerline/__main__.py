@@ -20,7 +20,7 @@ import sys
 
 from ledgerline.settings import DEFAULT_SETTINGS
 
-PLAN_MODULES = ["reports", "receivables", "payables", "exports", "billing", "forms", "settlement", "streams", "models"]
+PLAN_MODULES = ["reports", "receivables", "payables", "exports", "billing", "forms", "settlement", "streams", "clients", "planning", "models"]
 
 
 def available_jobs() -> dict:

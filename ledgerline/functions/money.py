@@ -30,6 +30,7 @@ def invoice_amount(prefix: str = "") -> Column:
     return total.cast(AMOUNT_NAME)
 
 
+PRICE_NAME = T.DecimalType(10, 2).simpleString()
 AMOUNT_NAME = AMOUNT.simpleString()
 TOTAL_NAME = TOTAL.simpleString()
 TOTAL4_NAME = TOTAL4.simpleString()

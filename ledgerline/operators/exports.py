@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import dates, money
+from ledgerline.functions import dates, money, text
 from ledgerline.operators.payables import payment_details
-from ledgerline.operators.receivables import client_names
+from ledgerline.operators.receivables import client_names, known_client_invoices, status_text
 from ledgerline.settings import Settings
+from ledgerline.sources.csv_files import csv_line
 from ledgerline.sources.tables import known_method, known_status, method_label, status_label
 
 KINDS = ("invoices-raised", "invoices-paid", "payments", "mileage")
@@ -75,3 +76,21 @@ def mileage_export(invoices: DataFrame, clients: DataFrame, payments: DataFrame,
     pay = payments.where(in_year).select(F.col("supplier").alias("Client"), F.col("invoice_date").alias("Date"),
                                          F.col("mileage").alias("Miles"))
     return inv.unionByName(pay).orderBy("Date")
+
+
+STATEMENT_HEADER = ["Invoice", "Date", "Status", "Amount"]
+
+
+def statement_file_names(clients: DataFrame) -> DataFrame:
+    """``client_id`` and ``file_name``: the client's name and id, since names repeat."""
+    name = F.substring(text.slug_col(F.coalesce("company", "contact", F.lit(""))), 1, 80)
+    return client_names(clients).select("client_id", F.concat_ws("-", F.nullif(name, F.lit("")), "client_id", F.lit("statement.csv")).alias("file_name"))
+
+
+def statement_file_lines(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` for every statement line, with ``invoice_date`` and ``invoice_id`` to sort by."""
+    line = csv_line(F.col("id"), dates.long_date(F.col("invoice_date")).alias("date"),
+                    status_text(F.col("status_id"), F.col("method_id"), F.col("date_paid")).alias("status"),
+                    money.invoice_amount().alias("amount"))
+    rows = known_client_invoices(invoices, clients).select("client_id", "invoice_date", F.col("id").alias("invoice_id"), line.alias("line"))
+    return rows.join(statement_file_names(clients), "client_id")
