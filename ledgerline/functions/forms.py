@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 NUMERIC = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 WHOLE = r"^\s*[+-]?[0-9]+\s*$"
 DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DATE_PARTS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 MONEY_LIMIT = Decimal("99999999.99")
 
 
@@ -74,13 +73,7 @@ def money(raw: Column) -> Column:
 def form_date(raw: Column) -> Column:
     """A valid yyyy-M-d date (one or two digit month and day), else NULL."""
     text = F.trim(raw)
-    y = F.when(text.rlike(DATE), F.regexp_extract(text, DATE_PARTS, 1).try_cast("int"))
-    m = F.regexp_extract(text, DATE_PARTS, 2).try_cast("int")
-    d = F.regexp_extract(text, DATE_PARTS, 3).try_cast("int")
-    month_ok = y.isNotNull() & (y >= 1) & m.between(1, 12)
-    first = F.when(month_ok, F.make_date(y, m, F.lit(1)))
-    day_ok = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(month_ok & day_ok, F.date_add(first, d - 1))
+    return F.when(text.rlike(DATE), F.try_to_date(text, "yyyy-M-d"))
 
 
 def mileage(raw: Column) -> Column:

@@ -82,7 +82,7 @@ def invoice_html(settings: Settings) -> Column:
     banner = F.when((F.col("status_id") == UNPAID) & (days > 90),
                     F.lit("<p><strong>This invoice is more than 90 days overdue.</strong></p>"))
     if settings.review_url:
-        invitation = f'<p>If we did well, please <a href="{escape(settings.review_url)}">leave a review</a>.</p>'
+        invitation = f'<p><a href="{escape(settings.review_url)}">Tell others how our work went</a>: every opinion counts.</p>'
         banner = banner.when((F.col("status_id") == PAID) | (days <= 30), F.lit(invitation))
     banner = banner.otherwise(F.lit(""))
     closing = (F.when(F.col("status_id") == PAID,
@@ -92,7 +92,7 @@ def invoice_html(settings: Settings) -> Column:
                                F.when(F.col("date_paid").isNotNull(),
                                       F.concat(F.lit(" on "), dates.long_date(F.col("date_paid")))).otherwise(F.lit("")),
                                F.lit(".</p>")))
-               .when(F.col("status_id") == CANCELLED, F.lit("<p>This invoice has been cancelled.</p>"))
+               .when(F.col("status_id") == CANCELLED, F.lit("<p>Cancelled: there is nothing to pay.</p>"))
                .otherwise(instructions(settings)))
     return F.concat(
         F.lit(f'<html><head><meta charset="utf-8"><title>'), title, F.lit(f'</title></head><body style="{STYLE}">'),
@@ -127,9 +127,9 @@ def render_statements(invoices: DataFrame, clients: DataFrame, settings: Setting
                       lines_per_page: int = LINES_PER_PAGE, client_ids: DataFrame | None = None) -> DataFrame:
     """One statement per client, newest line first: (client_id, file_name, part, html).
 
-    A statement of more than ``lines_per_page`` lines continues on further rows,
-    so no row grows without bound; joined in ``part`` order they are the
-    document. Part 1 carries the heading and the amount due.
+    A statement of more than ``lines_per_page`` lines is split, so no row grows
+    without bound. Each part is a whole document with the heading, the amount due
+    and its page number, and has its own file name.
 
     A line's place is its rank within its day plus the lines of newer days. Only
     the daily counts are brought together by client; the lines themselves
@@ -156,15 +156,16 @@ def render_statements(invoices: DataFrame, clients: DataFrame, settings: Setting
     pages = placed.withColumn("part", part).groupBy("client_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("invoice_date", "id", fragment.alias("f"))), asc=False).alias("_l"),
         *[F.max(c).alias(c) for c in ("_lines", "_due", "_name")])
-    head = F.concat(
+    n_parts = F.ceil(F.col("_lines") / F.lit(lines_per_page))
+    page = F.when(n_parts > 1, F.format_string("<p>Page %d of %d</p>", F.col("part"), n_parts)).otherwise(F.lit(""))
+    html = F.concat(
         F.lit(f'<html><head><meta charset="utf-8"><title>Statement</title></head><body style="{STYLE}">'
               f"<h2>{escape(settings.business_name)}</h2><h1>Statement for "), _esc(F.col("_name")),
-        F.lit("</h1><p>Amount due: &pound;"), money.display_amount(F.col("_due")),
-        F.lit("</p><table><tr><th>Invoice</th><th>Date</th><th>Amount</th><th>Status</th></tr>"))
-    html = F.concat(F.when(F.col("part") == 1, head).otherwise(F.lit("")),
-                    F.array_join(F.transform("_l", lambda x: x["f"]), ""),
-                    F.when(F.col("part") * lines_per_page >= F.col("_lines"), F.lit("</table></body></html>")).otherwise(F.lit("")))
-    file_name = F.concat(text.slug_col(F.col("_name")), F.lit("-statement.htm"))
+        F.lit("</h1><p>Amount due: &pound;"), money.display_amount(F.col("_due")), F.lit("</p>"), page,
+        F.lit("<table><tr><th>Invoice</th><th>Date</th><th>Amount</th><th>Status</th></tr>"),
+        F.array_join(F.transform("_l", lambda x: x["f"]), ""), F.lit("</table></body></html>"))
+    number = F.when(F.col("part") > 1, F.concat(F.lit("-"), F.col("part").cast("string"))).otherwise(F.lit(""))
+    file_name = F.concat(text.slug_col(F.col("_name")), F.lit("-statement"), number, F.lit(".htm"))
     return pages.select("client_id", file_name.alias("file_name"), "part", html.alias("html"))
 
 

@@ -3,9 +3,9 @@
 Both are trained and applied on the cluster. The training
 rows come from the ledger's own history: paid invoices (was the payment more
 than 30 days late?) and payments whose expense type is known. The late-payment
-score is a logistic regression; the expense-type suggestion is a per-supplier
-frequency model, which beats a bag-of-words classifier on ledgers where notes
-are often empty.
+score is a logistic regression; the expense-type suggestion weighs how often the
+supplier and the words of the notes went with each type. No row's own outcome
+counts as evidence for its score.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money, text
@@ -43,36 +43,51 @@ def late_payment_training(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     return paid.withColumn("label", late.cast("double"))
 
 
-def client_late_rates(training: DataFrame) -> DataFrame:
-    """Each client's late rate, shrunk towards the overall rate by ``PRIOR_WEIGHT`` pseudo-invoices."""
-    overall = training.agg(F.avg("label").alias("p")).first()["p"] or 0.0
-    per_client = training.groupBy("client_id").agg(F.sum("label").alias("_late"), F.count(F.lit(1)).alias("_n"))
-    rate = (F.col("_late") + F.lit(PRIOR_WEIGHT * overall)) / (F.col("_n") + F.lit(PRIOR_WEIGHT))
-    return per_client.select("client_id", rate.alias("client_rate"), F.col("_n").cast("double").alias("client_history")), overall
+FEATURES = ["client_rate", "client_history", "log_amount", "is_monthly", "is_yearly", "month"]
+FOLDS = 5
 
 
-def late_payment_risk(invoices: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
-    """Probability that each open invoice of a known client is paid more than 30 days late.
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(FOLDS))
+
+
+class LatePaymentModel:
+    """A logistic regression on a client's late rate, and on the invoice's amount, recurrence and month.
 
-    A logistic regression on the client's smoothed late rate and history size,
-    the log amount, the recurrence flags and the invoice month.
+    A client's rate is shrunk towards the overall rate by ``PRIOR_WEIGHT``
+    pseudo-invoices. For a training invoice it leaves out the invoice's own fold,
+    so that the label does not show in it.
     """
-    training = late_payment_training(invoices, clients)
-    rates, overall = client_late_rates(training)
 
-    def features(df: DataFrame) -> DataFrame:
-        with_rates = _invoice_features(df).join(rates, "client_id", "left")
-        return with_rates.fillna({"client_rate": overall, "client_history": 0.0})
+    def __init__(self, training: DataFrame):
+        self.overall = training.agg(F.avg("label").alias("p")).first()["p"] or 0.0
+        self.folds = training.groupBy("client_id", _fold().alias("_fold")).agg(
+            F.sum("label").alias("_fold_late"), F.count(F.lit(1)).alias("_fold_n"))
+        self.clients = self.folds.groupBy("client_id").agg(F.sum("_fold_late").alias("_late"), F.sum("_fold_n").alias("_n"))
+        pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                                    LogisticRegression(maxIter=50, regParam=0.01)])
+        own = training.withColumn("_fold", _fold()).join(self.folds, ["client_id", "_fold"], "left")
+        self.fitted = pipeline.fit(self.features(own))
+
+    def features(self, rows: DataFrame) -> DataFrame:
+        late, n = F.coalesce("_late", F.lit(0.0)), F.coalesce("_n", F.lit(0))
+        if "_fold_n" in rows.columns:
+            late, n = late - F.col("_fold_late"), n - F.col("_fold_n")
+        rate = (late + F.lit(PRIOR_WEIGHT * self.overall)) / (n + F.lit(PRIOR_WEIGHT))
+        joined = _invoice_features(rows).join(self.clients, "client_id", "left")
+        return joined.withColumns({"client_rate": rate, "client_history": F.log1p(n.cast("double"))})
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return self.fitted.transform(self.features(rows))
+
 
-    cols = ["client_rate", "client_history", "log_amount", "is_monthly", "is_yearly", "month"]
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
-                                LogisticRegression(maxIter=50, regParam=0.01)])
-    model = pipeline.fit(features(training))
+def late_payment_risk(invoices: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
+    """Probability that each open invoice of a known client is paid more than 30 days late."""
+    model = LatePaymentModel(late_payment_training(invoices, clients))
     known = client_names(clients).select("client_id")
     open_rows = invoices.where(F.col("status_id") == UNPAID).join(known, "client_id", "left_semi")
-    scored = model.transform(features(open_rows))
     risk = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    return model.score(open_rows).select(
         F.col("id").alias("invoice_id"), "client_id", money.invoice_amount().alias("amount"),
         F.datediff(F.lit(settings.as_of), F.col("invoice_date")).cast("int").alias("days_late"),
         risk.alias("late_risk"),
@@ -85,35 +100,50 @@ def expense_type_training(payments: DataFrame, expense_types: DataFrame) -> Data
     return payments.join(types, "expense_type_id", "left_semi")
 
 
+def _evidence() -> Column:
+    """What tells a payment's type: its supplier's normalised name and the words of its notes."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("notes", F.lit(""))), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0))
+    supplier = F.concat(F.lit("supplier "), text.normalized_name(F.coalesce("supplier", F.lit(""))))
+    return F.array_sort(F.array_distinct(F.concat(F.array(supplier), words)))
+
+
 def suggest_expense_types(payments: DataFrame, expense_types: DataFrame, training: DataFrame | None = None) -> DataFrame:
-    """For every payment: the expense type most used for its supplier in the classified history.
-
-    Suppliers are compared by their normalised name (lower case, trimmed,
-    single spaces). A supplier with no history gets the type used most
-    overall. ``confidence`` is the Laplace-smoothed share of the suggested type
-    among the supplier's classified payments. Counting is a partial
-    aggregate; the per-supplier winners (one row per supplier) meet the
-    payments in one join.
+    """For every payment: the expense type that its supplier and notes went with most in the classified history.
+
+    Each piece of evidence gives every type a share, shrunk towards the type's
+    overall share, and the shares are multiplied as in naive Bayes. ``confidence``
+    is the resulting chance of the suggested type. Unless the history is given as
+    ``training``, it is the payments themselves, and a payment's own type is taken
+    out of the counts it is judged by. Payments of equal evidence and type are
+    judged once, so a supplier with a large share of all payments is cheap. Without history there is no
+    suggestion.
     """
     train = training if training is not None else expense_type_training(payments, expense_types)
-    key = text.normalized_name(F.col("supplier"))
-    counts = train.groupBy(key.alias("_key"), "expense_type_id").agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy("_key").agg(
-        F.max(F.struct("_n", (-F.col("expense_type_id")).alias("_neg"))).alias("_b"), F.sum("_n").alias("_total"))
-    n_types = expense_dimension(expense_types).count()
-    overall = train.groupBy("expense_type_id").agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.max(F.struct("_n", (-F.col("expense_type_id")).alias("_neg"))).alias("b")).first()["b"]
-    fallback = -int(overall["_neg"]) if overall is not None else None
-    winners = best.select(
-        "_key", (-F.col("_b._neg")).cast("int").alias("_type"),
-        ((F.col("_b._n") + 1) / (F.col("_total") + F.lit(max(n_types, 1)))).alias("_conf"))
-    scored = payments.withColumn("_key", key).join(winners, "_key", "left")
-    suggested = F.coalesce(F.col("_type"), F.lit(fallback).cast("int"))
-    out = scored.select("id", "supplier", "expense_type_id", suggested.alias("suggested_type_id"),
-                        F.coalesce(F.col("_conf"), F.lit(1.0 / max(n_types, 1))).alias("confidence"))
-    names = expense_dimension(expense_types).select(F.col("expense_type_id").alias("_sid"),
-                                                    F.col("expense_type").alias("suggested_type"))
-    return out.join(names, out["suggested_type_id"] == names["_sid"], "left").select(
+    totals = {row["expense_type_id"]: row["n"] for row in  # one row per expense type
+              train.groupBy("expense_type_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    everything = sum(totals.values())
+    shares = F.array(*[F.struct(F.lit(kind).alias("type"), F.lit(n / everything).alias("share")) for kind, n in sorted(totals.items())])
+    names = expense_dimension(expense_types).select(F.col("expense_type_id").alias("suggested_type_id"), F.col("expense_type").alias("suggested_type"))
+    cases = payments.select("id", "supplier", "expense_type_id", _evidence().alias("_evidence"), F.coalesce("expense_type_id", F.lit(-1)).alias("_own"))
+    if not totals:
+        nothing = F.lit(None)
+        return cases.select("id", "supplier", "expense_type_id", nothing.cast("int").alias("suggested_type_id"),
+                            nothing.cast("string").alias("suggested_type"), nothing.cast("double").alias("confidence"))
+
+    seen = train.select("expense_type_id", F.explode(_evidence()).alias("_key")).groupBy("_key", "expense_type_id").agg(F.count(F.lit(1)).alias("_n"))
+    seen = seen.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("expense_type_id", "_n"))).alias("_counts"), F.sum("_n").alias("_all"))
+    known = F.lit(training is None) & F.col("_own").isin(list(totals))
+    judged = cases.select("_evidence", "_own").distinct().select("_evidence", "_own", F.explode("_evidence").alias("_key"))
+    judged = judged.join(seen, "_key", "left").select("*", F.inline(shares))
+    count = F.coalesce(F.try_element_at("_counts", F.col("type")), F.lit(0)) - F.when(known & (F.col("type") == F.col("_own")), 1).otherwise(0)
+    total = F.coalesce("_all", F.lit(0)) - F.when(known, 1).otherwise(0)
+    share = (count + F.lit(PRIOR_WEIGHT) * F.col("share")) / (total + F.lit(PRIOR_WEIGHT))
+    scores = judged.groupBy("_evidence", "_own", "type", "share").agg(F.sum(F.log(share / F.col("share"))).alias("_gain"))
+    scores = scores.select("_evidence", "_own", F.struct((F.log("share") + F.col("_gain")).alias("score"), (-F.col("type")).alias("neg")).alias("_s"))
+    ranked = scores.groupBy("_evidence", "_own").agg(F.max("_s").alias("_best"), F.collect_list("_s.score").alias("_scores"))
+    odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("_best.score")))
+    best = ranked.select("_evidence", "_own", (-F.col("_best.neg")).cast("int").alias("suggested_type_id"), (1 / odds).alias("confidence"))
+    return cases.join(best, ["_evidence", "_own"]).join(names, "suggested_type_id", "left").select(
         "id", "supplier", "expense_type_id", "suggested_type_id", "suggested_type", "confidence")
 
 
@@ -128,17 +158,9 @@ def late_payment_model_quality(invoices: DataFrame, clients: DataFrame, folds: i
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     labelled = late_payment_training(invoices, clients)
-    held_out = F.pmod(F.xxhash64("id"), F.lit(folds)) == 0
+    held_out = F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(folds)) == 0
     train, test = labelled.where(~held_out), labelled.where(held_out)
-    rates, overall = client_late_rates(train)
-
-    def features(df: DataFrame) -> DataFrame:
-        return _invoice_features(df).join(rates, "client_id", "left").fillna({"client_rate": overall, "client_history": 0.0})
-
-    cols = ["client_rate", "client_history", "log_amount", "is_monthly", "is_yearly", "month"]
-    model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
-                             LogisticRegression(maxIter=50, regParam=0.01)]).fit(features(train))
-    scored = model.transform(features(test))
+    scored = LatePaymentModel(train).score(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     sizes = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("late_share"))
     return sizes.select(

@@ -6,8 +6,8 @@ ignoring case", or lower case with trimmed and single-spaced text where a
 rule says so. Accents always count.
 
 Payments join the expense-type dimension. That table holds one row per
-category a business defines (a few dozen); it is broadcast after a bounded
-probe proves it small, and joined by a plain shuffle otherwise.
+category a business defines (a few dozen); adaptive execution measures it and
+broadcasts it while it is small.
 """
 
 from __future__ import annotations

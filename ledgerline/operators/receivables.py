@@ -206,17 +206,16 @@ def current_links(user_links: DataFrame) -> DataFrame:
 
 
 def user_statements(user_links: DataFrame, invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """Statement lines and amount due for each portal user's linked client."""
-    lines = known_client_invoices(invoices, clients).select(
-        "client_id", F.col("id").alias("invoice_id"), "invoice_date",
-        money.invoice_amount().alias("amount"),
-        status_text(F.col("status_id"), F.col("method_id"), F.col("date_paid")).alias("status_text"),
-        "status_id",
-    )
-    due = lines.groupBy("client_id").agg(money.sum_when(F.col("status_id") == UNPAID, F.col("amount")).alias("due"))
-    links = current_links(user_links)
-    return links.join(lines, "client_id", "inner").join(due, "client_id", "inner").select(
-        "user_id", "client_id", "invoice_id", "invoice_date", "amount", "status_text", "due")
+    """Statement lines and amount due for each portal user's linked client.
+
+    Links and amounts due hold a row per user and client; they are joined first,
+    and the invoices meet the result once.
+    """
+    due = statement_totals(invoices, clients).select("client_id", "due")
+    linked = current_links(user_links).join(due, "client_id")
+    return invoices.where(known_status(F.col("status_id"))).join(linked, "client_id").select(
+        "user_id", "client_id", F.col("id").alias("invoice_id"), "invoice_date", money.invoice_amount().alias("amount"),
+        status_text(F.col("status_id"), F.col("method_id"), F.col("date_paid")).alias("status_text"), "due")
 
 
 def keyword_revenue_by_fiscal_year(invoices: DataFrame, keyword: str, settings: Settings) -> DataFrame:

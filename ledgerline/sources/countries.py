@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# A country list has a few hundred entries; above this it is joined by shuffle.
-
-
 def countries_from_feed(feed: DataFrame) -> DataFrame:
     """(country_code, country) pairs from the newest feed row's JSON object.
 

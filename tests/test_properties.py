@@ -179,10 +179,15 @@ def test_statement_is_one_row_until_a_page_is_full(spark):
     whole = {r["client_id"]: r for r in documents.render_statements(ledger.invoices, ledger.clients, H.SETTINGS).collect()}
     paged = documents.render_statements(ledger.invoices, ledger.clients, H.SETTINGS, lines_per_page=2).collect()
     assert {r["part"] for r in whole.values()} == {1} and max(r["part"] for r in paged) > 1
+    table = re.compile("(<html>.*?)(<p>Page [0-9]+ of [0-9]+</p>)?(<table><tr>.*?</tr>)(.*)(</table></body></html>)")
     for client, row in whole.items():
-        pages = sorted((r["part"], r["html"]) for r in paged if r["client_id"] == client)
-        assert [n for n, _ in pages] == list(range(1, len(pages) + 1))
-        assert "".join(html for _, html in pages) == row["html"]
+        pages = sorted((r["part"], r["html"], r["file_name"]) for r in paged if r["client_id"] == client)
+        assert [n for n, _, _ in pages] == list(range(1, len(pages) + 1)) and len({name for _, _, name in pages}) == len(pages)
+        parts = [table.fullmatch(html).groups() for _, html, _ in pages]
+        start, number, head, lines, end = table.fullmatch(row["html"]).groups()
+        assert number is None and {(p[0], p[2], p[4]) for p in parts} == {(start, head, end)}
+        assert "".join(p[3] for p in parts) == lines
+        assert [p[1] for p in parts] == ([f"<p>Page {n} of {len(parts)}</p>" for n in range(1, len(parts) + 1)] if len(parts) > 1 else [None])
 
 
 def test_documents_invite_reviews_and_escape_settings(spark):
@@ -235,6 +240,21 @@ def test_expense_type_suggestion_beats_majority_on_held_out_rows(spark):
     assert accuracy > 0.8 and accuracy > majority
 
 
+def test_expense_type_suggestion_reads_notes_and_not_the_payment_itself(spark):
+    # Made-up payments: the general store sells fuel and paper, told apart by the notes only.
+    rows = [(i, "General Store", 1 + i % 2, ("Diesel for van", "printer Paper")[i % 2]) for i in range(100)]
+    rows += [(200, "Once Only", 3, None), (201, "Twice", 3, None), (202, "Twice", 2, None), (203, None, 1, "more DIESEL"), (204, "General Store", 99, "paper")]
+    payments = spark.createDataFrame(rows, "id bigint, supplier string, expense_type_id int, notes string")
+    types = spark.createDataFrame([(1, "Fuel", True), (2, "Paper", True), (3, "Rent", True)], "id int, expense_type string, is_expense boolean")
+    found = {r["id"]: r for r in models.suggest_expense_types(payments, types).collect()}
+    assert len(found) == len(rows)
+    assert all(found[i]["suggested_type_id"] == 1 + i % 2 and found[i]["confidence"] > 0.8 for i in range(100))
+    assert found[204]["suggested_type"] == "Paper" and found[203]["suggested_type"] == "Fuel"
+    # Their own types say nothing about these, so the most common types are suggested, or the other payment's.
+    assert found[200]["suggested_type_id"] != 3 and found[201]["suggested_type_id"] == 2
+    assert models.suggest_expense_types(payments, types.where("false")).where("suggested_type_id is not null").count() == 0
+
+
 def test_late_payment_risk_ranks_late_clients_higher(spark):
     # Made-up ledger: clients 1-5 pay within a week, clients 6-10 after two months.
     clients = spark.createDataFrame([(c, None, "1 Road", None, None, "Town", None, "AB1", "GB", f"Contact {c}", None, None,
