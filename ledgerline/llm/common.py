@@ -50,6 +50,39 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StepTables:
+    """Intermediate tables of one run, for jobs whose steps would fill the disks together.
+
+    Spark removes a step's shuffle files as soon as its table is stored, and
+    ``drop`` removes tables that no later step reads.
+    """
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = run_folder(spark, label)
+        self.names: set[str] = set()
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """The rows of ``df``, stored and read back."""
+        before = self.spark.conf.get(self.CLEANUP)
+        self.spark.conf.set(self.CLEANUP, "true")
+        try:
+            df.write.parquet(f"{self.folder}/{name}")
+        finally:
+            self.spark.conf.set(self.CLEANUP, before)
+        self.names.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that ``keep`` stored."""
+        for name in self.names.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.names.remove(name)
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], schema: str, keys: list[str]) -> DataFrame:
     """A row per document: its ``keys`` and what a function returns for its text.
 

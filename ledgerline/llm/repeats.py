@@ -15,8 +15,9 @@ leaves it as soon as its bucket holds nothing else. Three passes suffice:
 3. What is left lies at the edges of copies. One run of each kind is resolved
    suffix by suffix, bucketed by all ``LENGTH`` bytes.
 
-Strings are compared by 64-bit hashes. Hot strings are counted before they are
-shuffled, and no bucket is collected in one place.
+Strings are compared by two 64-bit hashes, of the digit and of the whole. Hot
+strings are counted before they are shuffled, and no bucket is collected in one
+place. Each step's tables are removed once the next step is stored.
 
 Defined results for odd input: a NULL text is empty; texts shorter than
 ``LENGTH`` bytes stay whole; a repeated row repeats its whole text and so loses
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, written
+from ledgerline.llm.common import StepTables, read_table
 
 LENGTH = 200
 DIGIT = 56
@@ -137,40 +138,48 @@ def _suffixes(docs: DataFrame, runs: DataFrame) -> DataFrame:
                 for piece in own.as_py():
                     first, n = piece["first"], piece["n"]
                     marks = Hashes(data[first : first + n + LENGTH - 1]).of(np.arange(n), LENGTH)
-                    parts.append((np.arange(first, first + n), marks, np.full(n, piece["copies"])))
-                starts, marks, copies = map(np.concatenate, zip(*parts))
-                columns = [np.full(len(starts), key.as_py()), starts, marks.view(np.int64), copies]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "first", "mark", "copies"])
+                    same = [np.full(n, piece[name]) for name in ("digit", "copied")]
+                    parts.append((np.arange(first, first + n), marks, *same))
+                starts, marks, digits, copied = map(np.concatenate, zip(*parts))
+                columns = [np.full(len(starts), key.as_py()), starts, digits, marks.view(np.int64), copied]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "first", "digit", "mark", "copied"])
 
-    listed = runs.groupBy("key").agg(F.collect_list(F.struct("first", "n", "copies")).alias("runs"))
+    listed = runs.groupBy("key").agg(F.collect_list(F.struct("first", "n", "digit", "copied")).alias("runs"))
     joined = _keyed(docs).join(listed, "key").select("key", "text", "runs")
-    return joined.mapInArrow(run, "key long, first long, mark long, copies long")
+    return joined.mapInArrow(run, "key long, first long, digit long, mark long, copied boolean")
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, steps: StepTables) -> DataFrame:
     """``key``, ``first`` and ``n``: starts ``first`` to ``first + n - 1`` of repeated strings, by text."""
-    runs = written(_all_runs(docs), "suffix-runs")
+    runs = steps.keep(_all_runs(docs), "runs")
     shared = runs.groupBy("digit").agg(
         F.count("*").alias("members"), F.min("covered").alias("low"), F.max("covered").alias("high")
     )
     # Stored first: a join can split a hot key only if neither side is still being aggregated by it.
     shared = shared.where("members > 1").select("digit", (F.col("low") == F.col("high")).alias("alike"))
-    shared = written(shared, "shared-digits")
-    alive = written(runs.join(shared, "digit"), "shared-runs")
+    alive = steps.keep(runs.join(steps.keep(shared, "shared-digits"), "digit"), "shared-runs")
+    steps.drop("runs", "shared-digits")
     whole = alive.where("alike").select("key", "first", "n")
 
     mixed = alive.where("not alike")
     kinds = mixed.groupBy("digit", "covered").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "first", "n")).alias("one")
     )
-    kinds = written(kinds, "run-kinds")
-    copied = kinds.where("copies > 1").select("digit", "covered")
+    kinds = steps.keep(kinds.select("digit", "covered", "one.*", (F.col("copies") > 1).alias("copied")), "kinds")
+    copied = kinds.where("copied").select("digit", "covered")
     whole = whole.unionByName(mixed.join(copied, ["digit", "covered"], "left_semi").select("key", "first", "n"))
+    whole = steps.keep(whole, "whole-runs")
+    steps.drop("shared-runs")
 
-    suffixes = written(_suffixes(docs, kinds.select("one.*", "copies")), "edge-suffixes")
-    repeated = suffixes.groupBy("mark").agg(F.sum("copies").alias("members")).where("members > 1").select("mark")
-    edges = suffixes.where("copies = 1").join(written(repeated, "repeated-marks"), "mark", "left_semi")
-    return whole.unionByName(edges.select("key", "first", F.lit(1).alias("n")))
+    suffixes = steps.keep(_suffixes(docs, kinds), "suffixes")
+    steps.drop("kinds")
+    # The suffixes of copied runs are settled; they only show which others they repeat.
+    repeated = suffixes.groupBy("digit", "mark").agg(F.count("*").alias("members")).where("members > 1")
+    repeated = steps.keep(repeated.select("digit", "mark"), "repeated-strings")
+    edges = suffixes.where("not copied").join(repeated, ["digit", "mark"], "left_semi")
+    edges = steps.keep(edges.select("key", "first", F.lit(1).alias("n")), "edges")
+    steps.drop("suffixes", "repeated-strings")
+    return whole.unionByName(edges)
 
 
 def _kept_parts(size: int, runs: list[dict]) -> tuple[list[tuple[int, int]], int]:
@@ -204,7 +213,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = repeated_runs(docs).groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
+    steps = StepTables(docs.sparkSession, "repeated-strings")
+    found = repeated_runs(docs, steps).groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
+    found = steps.keep(found, "found")
+    steps.drop("whole-runs", "edges")
     joined = _keyed(docs).join(found, "key", "left").select(F.col("doc_id").cast("long"), "text", "runs")
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -141,22 +141,44 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mix_documents(none).count() == 0
 
 
-def test_repeated_strings_match_brute_force(docs, none):
-    texts = [(i, (text or "").encode()) for i, text, _ in ROWS]
+def without_repeats(texts):
+    """Sizes, removed bytes and spans, and what is left, by comparing all strings of 200 bytes."""
     counts = Counter(data[k : k + 200] for _, data in texts for k in range(len(data) - 199))
-    expected = []
     for i, data in texts:
         gone = np.zeros(len(data) + 200, bool)
         for k in range(len(data) - 199):
             if counts[data[k : k + 200]] > 1:
                 gone[k : k + 200] = True
         kept = bytes(b for b, out in zip(data, gone) if not out)
-        expected.append((i, len(data), len(data) - len(kept), hashlib.sha256(kept).hexdigest()))
-    got = [(r.doc_id, r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in repeats.remove_repeats(docs).collect()]
-    assert sorted(got) == sorted(expected)
+        spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        yield i, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest()
+
+
+def removed_from(docs):
+    rows = repeats.remove_repeats(docs).collect()
+    return sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows)
+
+
+def test_repeated_strings_match_brute_force(docs, none):
+    assert removed_from(docs) == sorted(without_repeats([(i, (text or "").encode()) for i, text, _ in ROWS]))
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_repeated_strings_at_odd_places(spark):
+    # Made-up texts: periodic ones, copies with edits at every distance, and one longer than a stretch with a copy across the cut.
+    rng = np.random.default_rng(6)
+    base = "".join(map(chr, rng.integers(97, 123, 3000)))
+    texts = ["ab" * 300, "abc" * 67, "x" * 199, "x" * 200, "y" * 201, base, base[:199], base[500:700], base[900:1099] + "-"]
+    for gap in (150, 199, 200, 201, 260, 400):
+        edited = list(base)
+        edited[::gap] = "#" * len(edited[::gap])
+        texts.append("".join(edited))
+    long = "".join(map(chr, rng.integers(97, 123, repeats.BYTES_AT_ONCE + 3000)))
+    texts += [long, long[repeats.BYTES_AT_ONCE - 150 : repeats.BYTES_AT_ONCE + 150]]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    assert removed_from(spark.createDataFrame(rows, "doc_id long, text string")) == sorted(without_repeats([(i, t.encode()) for i, t in rows]))
+
+
 def test_token_files_round_trip(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE)
     tokenizer, at = Tokenizer.from_file(path), 0
