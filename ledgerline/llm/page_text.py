@@ -1,8 +1,9 @@
 """Main text of web pages, by a conditional random field over page blocks.
 
 A page is cut into leaf blocks: runs of text between block-level tags. Each
-block has features of its ancestors (tags and the words in their classes and
-ids) and of its text (length, share of links, punctuation). A linear-chain
+block has features of its ancestors (tags and the part names in their classes and
+ids) and of its text (length, share of links, punctuation). Names on an element that
+holds most of the page, such as ``has-sidebar`` on the body, count apart from those of the page's parts. A linear-chain
 conditional random field weighs them together with the labels of neighbouring
 blocks, and the Viterbi path says which blocks belong to the article.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -27,9 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.common import map_texts, read_table
 
+# Attributes up to the end of the tag. A quote that is never closed ends with its tag, and a tag that is never closed
+# ends where the next one starts.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"<]*"|'[^'<]*')*>|[^<>]*>|(?:[^<>"']|"[^"]*"|'[^']*')*>|[^<>]*(?=<|\Z)"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({_ATTRIBUTES})|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -40,10 +45,67 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ENDS_PARAGRAPH = frozenset("p div ul ol li h1 h2 h3 h4 h5 h6 table section article aside footer header nav form blockquote pre".split())
 
 
+# Page parts for training: elements (tag and class or id words) that hold article text, and those that don't.
+ARTICLE_PARTS = ("article", "main", "div content", "div post", "div entry", "div story", "section article", "div body", "div text")
+OTHER_PARTS = (
+    "nav", "header", "footer", "aside", "form", "div menu", "div nav", "div navbar", "div breadcrumb", "div header",
+    "div masthead", "div footer", "div copyright", "div sidebar", "div widget", "div related", "div ad", "div ads",
+    "div advert", "div banner", "div promo", "div sponsored", "div cookie", "div consent", "div notice", "div alert",
+    "div popup", "div newsletter", "div subscribe", "div share", "div social", "div login", "div search",
+    "div comment", "div comments", "section comments", "div reply", "div discussion", "ul menu", "ul comments", "ol comment",
+)
+PART_WORDS = frozenset(word for part in ARTICLE_PARTS + OTHER_PARTS for word in part.split()[1:])
+#: An element with more than this share of a page's text is its frame or its article, and no part beside it.
+FRAME_SHARE = 0.75
+
+
+class Elements:
+    """The elements of a page, the open ones among them, and how much text each holds."""
+
+    def __init__(self):
+        self.parents, self.tags, self.words, self.sizes = [0], ["none"], [frozenset()], [0]
+        self.open = [0]
+        self.counts: Counter[str] = Counter()
+        self.text = 0
+
+    def start(self, tag: str, words: frozenset[str]) -> None:
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.tags))
+        self.tags.append(tag)
+        self.words.append(words)
+        self.sizes.append(-self.text)
+        self.counts[tag] += 1
+
+    def end(self, tag: str) -> None:
+        """Close the innermost open ``tag`` and what is open inside it."""
+        while self.counts[tag]:
+            last = self.open.pop()
+            self.counts[self.tags[last]] -= 1
+            self.sizes[last] += self.text
+            if self.tags[last] == tag:
+                break
+
+    def features(self) -> tuple[list[frozenset[str]], list[str]]:
+        """For each element, the features of itself and all around it, and the block-level tag it stands in."""
+        for last in self.open[1:]:
+            self.sizes[last] += self.text
+        around, leaves = [frozenset()], ["none"]
+        for at in range(1, len(self.tags)):
+            tag, parent = self.tags[at], self.parents[at]
+            kind = "frame" if self.sizes[at] > FRAME_SHARE * self.text else "name"
+            own = {f"{kind}:{word}" for word in self.words[at]}
+            if tag not in ("html", "body"):
+                own.add(f"in:{tag}")
+            # Deep pages share their sets, so their size does not grow with the depth.
+            around.append(around[parent] if own <= around[parent] else around[parent] | own)
+            leaves.append(leaves[parent] if tag in INLINE else tag)
+        return around, leaves
+
+
 def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
     """The blocks of a page in order: text with single spaces, and features."""
-    blocks: list[tuple[str, frozenset[str]]] = []
-    open_tags: list[tuple[str, frozenset[str]]] = []
+    elements = Elements()
+    blocks: list[tuple[str, int, int]] = []
     pieces: list[str] = []
     linked = 0
 
@@ -51,19 +113,15 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            around = {feature for _, features in open_tags for feature in features}
-            leaf = next((tag for tag, _ in reversed(open_tags) if tag not in INLINE), "none")
-            words = text.count(" ") + 1
-            around |= {f"leaf:{leaf}", f"words:{min(words.bit_length(), 6)}", f"stop:{text[-1] in '.!?…'}"}
-            around |= {f"links:{min(3, 4 * linked // max(1, len(text)))}", f"sign:{text[0] in '©®'}"}
-            blocks.append((text, frozenset(around)))
+            blocks.append((text, elements.open[-1], min(3, 4 * linked // len(text))))
         pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
         pieces.append(text)
-        if any(tag == "a" for tag, _ in open_tags):
+        elements.text += len(text)
+        if elements.counts["a"]:
             linked += len(text)
 
     at = 0
@@ -78,31 +136,21 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
         elif tag not in INLINE:
             close_block()
         if m.group(2):
-            places = [i for i, (name, _) in enumerate(open_tags) if name == tag]
-            if places:
-                del open_tags[places[-1] :]
+            elements.end(tag)
         elif tag not in EMPTY:
             if tag in ENDS_PARAGRAPH:
-                places = [i for i, (name, _) in enumerate(open_tags) if name == "p"]
-                if places:
-                    del open_tags[places[-1] :]
+                elements.end("p")
             names = " ".join("".join(found) for found in NAMES.findall(m.group(4))).lower()
-            features = {f"name:{word}" for word in re.split(r"[^a-z]+", names) if word} | {f"in:{tag}"}
-            open_tags.append((tag, frozenset(features)))
+            elements.start(tag, PART_WORDS.intersection(re.split(r"[^a-z]+", names)) if names else frozenset())
     add(page[at:])
     close_block()
-    return blocks
 
-
-# Page parts for training: elements (tag and class or id words) that hold article text, and those that don't.
-ARTICLE_PARTS = ("article", "main", "div content", "div post", "div entry", "div story", "section article", "div body", "div text")
-OTHER_PARTS = (
-    "nav", "header", "footer", "aside", "form", "div menu", "div nav", "div navbar", "div breadcrumb", "div header",
-    "div masthead", "div footer", "div copyright", "div sidebar", "div widget", "div related", "div ad", "div ads",
-    "div advert", "div banner", "div promo", "div sponsored", "div cookie", "div consent", "div notice", "div alert",
-    "div popup", "div newsletter", "div subscribe", "div share", "div social", "div login", "div search",
-    "div comment", "div comments", "section comments", "div reply", "div discussion", "ul menu", "ul comments", "ol comment",
-)
+    around, leaves = elements.features()
+    made = []
+    for text, element, links in blocks:
+        own = {f"leaf:{leaves[element]}", f"words:{min((text.count(' ') + 1).bit_length(), 6)}", f"stop:{text[-1] in '.!?…'}"}
+        made.append((text, around[element] | own | {f"links:{links}", f"sign:{text[0] in '©®'}"}))
+    return made
 
 
 def labelled_pages(seed: int = 5, n: int = 600) -> list[tuple[str, list[bool]]]:
@@ -138,8 +186,14 @@ def labelled_pages(seed: int = 5, n: int = 600) -> list[tuple[str, list[bool]]]:
                 inner += other() if draw.random() < 0.1 else ""
             return element(draw.choice(ARTICLE_PARTS), inner)
 
+        def frame(tag: str, inner: str) -> str:
+            """An element around all of the page, whose class words name parts it does not consist of."""
+            words = draw.sample(sorted(PART_WORDS), draw.choice((0, 0, 1, 2, 4)))
+            return f'<{tag} class="{" ".join(f"has-{word}" for word in words)}">{inner}</{tag}>'
+
         page = "".join(other() for _ in range(draw.randint(0, 4))) + article()
-        pages.append((f"<html><body>{page}{''.join(other() for _ in range(draw.randint(0, 4)))}</body></html>", labels))
+        page += "".join(other() for _ in range(draw.randint(0, 4)))
+        pages.append((frame("html", frame("body", frame("div", page) if draw.random() < 0.3 else page)), labels))
     return pages
 
 

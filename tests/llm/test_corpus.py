@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import timeit
 import zlib
 from collections import Counter
 
@@ -240,3 +241,35 @@ def test_page_blocks_are_labelled_on_unseen_layouts():
     page = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two.<p>Three.</article><footer>&copy; x</footer>"
     assert page_text.main_text(page, field) == "A & B\nOne two.\nThree."
     assert page_text.main_text("", field) == ""
+
+
+@pytest.fixture(scope="module")
+def field():
+    return page_text.BlockField().fit(page_text.labelled_pages())
+
+
+PARTS = """<header><a href="/">Site</a></header><div class="sidebar"><h3>Latest</h3><ul><li><a href="/1">One more story</a></li></ul></div>
+<div class="content"><h1>Of hills</h1><p>{0}</p><p>Read <a href="/x">this</a> first. {0}</p><ul><li>Short item<li>Another item</ul></div>
+<section class="comments"><p>Great article, thank you for it.</p><p>I do not agree at all.</p></section><footer>© Site</footer>"""
+LONG = "The path leads over three hills, past a farm and down to the river again. " * 3
+
+
+@pytest.mark.parametrize("classes", ["", "single has-sidebar", "menu-open", "comments-open", "with-ads cookie-notice", "header footer nav"])
+def test_article_under_any_outer_classes(field, classes):
+    expected = ["Of hills", LONG.strip(), f"Read this first. {LONG}".strip(), "Short item", "Another item"]
+    for page in (f'<html class="{classes}"><body>{{}}</body></html>', f'<body class="{classes}"><div id="page" class="{classes}">{{}}</div>'):
+        assert page_text.main_text(page.format(PARTS.format(LONG)), field).split("\n") == expected
+
+
+def test_broken_tags_are_no_text(field):
+    page = '<article><p>Before <a href="x>this</a> and <b title="1 > 0">that</b> or <i title="<b>">more</i>. {}</p><p>Cut <a hre'
+    assert page_text.main_text(page.format(LONG), field) == f"Before this and that or more. {LONG}".strip() + "\nCut"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<li>item ", '<div class="menu x{}">', "<a \"'", "</p>x", "<p>word</b>"])
+def test_long_pages_take_time_in_proportion(piece):
+    def seconds(n):
+        page = "".join(piece.replace("{}", str(i)) for i in range(n))
+        return min(timeit.repeat(lambda: page_text.page_blocks(page), number=1, repeat=3))
+
+    assert seconds(40_000) < 10 * seconds(10_000) + 0.05
