@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.common import read_table, written
+from ledgerline.llm.common import read_table, stored_order, written
 from ledgerline.llm.contamination import drop_contaminated
 from ledgerline.llm.mixing import repeat_documents
 from ledgerline.llm.quality import keep_good_documents
@@ -32,13 +32,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the source weights take them."""
+    """Documents as often as the source weights take them, in the order of the mix."""
     return repeat_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of the mixed corpus; the result lists each document's place in them."""
-    return encode_corpus(docs)
+    """Token files of the corpus in the order of the mix; the result lists each document's place in them."""
+    return encode_corpus(docs, order=stored_order())
 
 
 STAGES = [

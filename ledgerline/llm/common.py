@@ -39,6 +39,12 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def stored_order() -> list[Column]:
+    """Sort columns for the order in which the rows of a table lie in its files."""
+    name = F.col("_metadata.file_name")
+    return [F.length(name), name, F.col("_metadata.row_index")]
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """The rows of ``df``, written once to the shared folder and read back.
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import WORD, read_table, written
+from ledgerline.llm.common import WORD, read_table, row_key, written
 
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
@@ -116,11 +116,8 @@ def slot_schedule(targets: DataFrame) -> DataFrame:
     return ranked.select("slot", "place", turn.alias("turn"), (turn % F.col("n_blocks")).alias("block"))
 
 
-def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """One row per document with ``size``, ``source_size``, ``target`` and ``taken`` words.
-
-    ``docs`` has ``doc_id``, ``source`` and ``text``.
-    """
+def _laid_out(docs: DataFrame, weights: tuple[int, ...]) -> tuple[DataFrame, DataFrame]:
+    """The documents of each source in shuffled order with the words before them (``start``), and the source targets."""
     order = F.xxhash64(F.lit(SHUFFLE_SEED), "doc_id", "text")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     sizes = written(docs.select("doc_id", "source", size.alias("size"), order.alias("position")), "mix-sizes")
@@ -139,7 +136,15 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFr
     inside = Window.partitionBy("place", "bucket").orderBy("position", "doc_id", "size")
     running = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rows = placed.select("*", running.alias("running"), F.row_number().over(inside).alias("seat"))
-    rows = rows.join(offsets, ["place", "bucket"]).withColumn("start", F.col("earlier") + F.col("running"))
+    return rows.join(offsets, ["place", "bucket"]).withColumn("start", F.col("earlier") + F.col("running")), targets
+
+
+def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """One row per document with ``size``, ``source_size``, ``target``, ``taken`` words and its first ``slot``.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``. ``slot`` is NULL for documents that are not taken.
+    """
+    rows, targets = _laid_out(docs, weights)
 
     # Block b of n holds the words from floor(b * size / n) on, so blocks differ by one word at most.
     def edge(block: Column) -> Column:
@@ -154,33 +159,35 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFr
     )
     words = F.least(F.col("start") + F.col("size"), edge(F.col("block") + 1)) - F.greatest("start", edge(F.col("block")))
     pieces = pieces.withColumn("words", words).where("words > 0")
-    takes = slot_schedule(targets).groupBy("place", "block").agg(F.count("*").alias("takes"))
+    takes = slot_schedule(targets).groupBy("place", "block").agg(F.count("*").alias("takes"), F.min("slot").alias("slot"))
     taken = (
         pieces.join(takes, ["place", "block"], "left")
         .groupBy(*keys, *carried)
-        .agg(F.sum(F.col("words") * F.coalesce("takes", F.lit(0))).alias("taken"))
+        .agg(F.sum(F.col("words") * F.coalesce("takes", F.lit(0))).alias("taken"), F.min("slot").alias("slot"))
     )
-    empty = rows.where("size = 0").select(*carried, F.lit(0).cast("long").alias("taken"))
-    return taken.select(*carried, "taken").unionByName(empty)
+    empty = rows.where("size = 0").select(*carried, F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("slot"))
+    return taken.select(*carried, "taken", "slot").unionByName(empty)
 
 
-def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, in whole copies.
+def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """The mixed corpus in the order of its slots: each document once per slot that takes its middle word's block.
 
-    Only a document on the last block edge of its source is taken in part; it is
-    rounded to the nearest number of copies.
+    Written to files, every stretch of the result holds the sources close to
+    their weights. Documents are told apart by id and text together.
     """
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    chosen = mix_documents(docs.select("doc_id", "source", "text")).select(
-        F.col("doc_id").alias("chosen_id"), copies.alias("copies")
-    )
-    chosen = chosen.where("copies > 0").groupBy("chosen_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row")).join(chosen, F.col("row.doc_id").eqNullSafe(F.col("chosen_id")))
-    rows = rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    rows, targets = _laid_out(docs.select(row_key().alias("doc_id"), "source", "text"), weights)
+    middle = F.floor((2 * F.col("start") + F.col("size")) * F.col("n_blocks") / (2 * F.col("source_size")))
+    middle = F.least(middle, F.col("n_blocks") - 1)
+    # Repeated rows lie next to each other; the first one's block counts for all.
+    blocks = rows.where("size > 0").groupBy(F.col("doc_id").alias("mixed_key")).agg(F.min(F.struct("place", middle.alias("block"))).alias("at"))
+    slots = slot_schedule(targets).select("place", "block", "slot")
+    copies = blocks.select("mixed_key", "at.*").join(slots, ["place", "block"]).select("mixed_key", "slot")
+    mixed = docs.select(F.struct("*").alias("row"), row_key().alias("own_key")).join(copies, F.col("own_key") == F.col("mixed_key"))
+    mixed = mixed.repartitionByRange("slot", "own_key").sortWithinPartitions("slot", "own_key")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the mix of the whole corpus takes."""
+    """How many words of each document the mix of the whole corpus takes, and where it comes first."""
     mixed = mix_documents(read_table(spark, root, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "slot")

@@ -1,7 +1,7 @@
 """Token-id files: a corpus encoded with a public tokenizer and stored as Parquet.
 
 Each row holds one document: its id, its number of token ids and the ids as a
-list. Rows are in ascending ``doc_id`` order across and inside the files. Token
+list. Rows are in ascending ``doc_id`` order across and inside the files, or in one that the caller gives. Token
 ids use dictionary pages (a vocabulary fits one page, so an id takes about two
 bytes); document ids and counts use delta encoding. Row groups and pages are
 small enough that the page indexes let a reader fetch a range of documents, or
@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -128,8 +128,12 @@ def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """Encode ``docs`` (``doc_id``, ``text``) into Parquet files under ``path``; the stored rows."""
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
+                      order: list[Column] | None = None) -> DataFrame:
+    """Encode ``docs`` (``doc_id``, ``text``) into Parquet files under ``path``; the stored rows.
+
+    Rows are stored in ascending order of ``doc_id`` unless ``order`` says otherwise.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file, a few MB
     end = np.array([end_id], "<u4").tobytes()
@@ -153,8 +157,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 before += int(edges[-1])
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "before", "n_tokens", "token_ids"])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").withColumn("tie", F.xxhash64("text"))
-    ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
+    order = order or [F.col("doc_id").cast("long"), F.xxhash64("text")]
+    places = [f"place_{i}" for i in range(len(order))]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text", *[column.alias(place) for column, place in zip(order, places)])
+    ordered = ordered.repartitionByRange(*places).sortWithinPartitions(*places).select("doc_id", "text")
     ordered.mapInArrow(run, FILE_SCHEMA).write.options(**FILE_OPTIONS).parquet(path)
     return docs.sparkSession.read.schema(FILE_SCHEMA).parquet(path)
 
@@ -186,7 +192,7 @@ def token_manifest(stored: DataFrame) -> DataFrame:
     return columns.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None, order: list[Column] | None = None) -> DataFrame:
     """Write token files for ``docs`` to the shared folder and describe them per document.
 
     The tokenizer is ``word_bpe_49k.json`` in the folder that the environment
@@ -194,7 +200,7 @@ def encode_corpus(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
     """
     chosen = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     path = os.path.join(run_folder(docs.sparkSession, "token-files"), "documents")
-    return token_manifest(write_token_files(docs, path, chosen))
+    return token_manifest(write_token_files(docs, path, chosen, order=order))
 
 
 def token_report(spark: SparkSession, root: str) -> DataFrame:

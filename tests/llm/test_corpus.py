@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from ledgerline.llm import (
     contamination, mixing, page_text, personal_data, quality, repeats, secret_scan, simhash, tokens, toxicity,
 )
+from ledgerline.llm.common import stored_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = " ".join(f"word{i} runs over hill{i * 7}" for i in range(60))
@@ -160,6 +161,25 @@ def removed_from(docs):
     return sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows)
 
 
+def test_every_stretch_of_the_mix_is_near_the_weights(spark, scratch):
+    # Made-up sources of equal size with weights 1, 2 and 3; half of the documents share an id.
+    rows = [(i // 2 if i % 2 else 7, f"{'abc'[i % 3]}{i} " * 40, "abc"[i % 3]) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.repeat_documents(docs)
+    assert mixed.columns == docs.columns
+    mixed.write.parquet(f"{scratch}/mix")
+    stored = spark.read.parquet(f"{scratch}/mix")
+    sources = [r.source for r in stored.select("source", *[c.alias(f"o{i}") for i, c in enumerate(stored_order())]).orderBy("o0", "o1", "o2").collect()]
+    for start in range(0, 9000, 900):
+        counts = Counter(sources[start : start + 900])
+        assert [counts[s] / 900 for s in "abc"] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.05)
+    # Each text is taken as often as the schedule says, whatever other texts share its id.
+    times = Counter(r.text for r in stored.collect())
+    assert {text[0] for text, n in times.items() if n > 1} == {"c"} and max(times.values()) == 2
+    first = mixing.mix_documents(docs).where("taken > 0").orderBy("slot").limit(900).groupBy("source").count().collect()
+    assert {r.source for r in first} == {"a", "b", "c"}
+
+
 def test_repeated_strings_match_brute_force(docs, none):
     assert removed_from(docs) == sorted(without_repeats([(i, (text or "").encode()) for i, text, _ in ROWS]))
     assert repeats.remove_repeats(none).count() == 0
