@@ -83,10 +83,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def _account_check(text: str) -> bool:
-    """Whether the two check digits of an international account number are right."""
+def _account_rest(text: str) -> int:
+    """What an international account number leaves when divided by 97: 1 if its check digits are right."""
     packed = text.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97
 
 
 def features(text: str, generator: int, start: int, end: int) -> tuple[int, ...]:
@@ -103,7 +103,7 @@ def features(text: str, generator: int, start: int, end: int) -> tuple[int, ...]
         "(" in span,
         span.startswith("+"),
         len(digits) >= 13 and luhn(digits),
-        generator == 2 and _account_check(span),
+        generator == 2 and _account_rest(span) == 1,
         bool(CUES.search(before)),
         bool(COUNTER_CUES.search(before)),
         len(set(digits)),
@@ -127,9 +127,10 @@ def labelled_examples(seed: int = 7, n: int = 3000) -> list[tuple[str, int, int,
         return draw.choice((digits, " ".join(digits[i : i + 4] for i in range(0, 16, 4))))
 
     def account() -> str:
-        body = number("9" * 18)
-        check = 98 - int(body + "131400") % 97
-        return f"DE{check:02d}{body}"
+        country, shape = draw.choice((("DE", "9" * 18), ("GB", "A" * 4 + "9" * 14), ("NL", "A" * 4 + "9" * 10), ("FR", "9" * 23)))
+        body = "".join(draw.choice("ABCDEFGHKLMNPRSTW") if c == "A" else c for c in number(shape))
+        whole = f"{country}{98 - _account_rest(f'{country}00{body}'):02d}{body}"
+        return draw.choice((whole, " ".join(whole[i : i + 4] for i in range(0, len(whole), 4))))
 
     phones = ("+1 (999) 555-9999", "(999) 555-9999", "999-555-9999", "01999 999999", "+44 20 7999 9999", "999 555 9999")
     others = ("2099-09-09", "99.99.2029", "9999 9999", "1999 2009", "999-99999-9", "9999999", "9999 9999 9999 9999", "99999999")
@@ -170,17 +171,21 @@ def train(seed: int = 7) -> tuple[BoostedTrees, list[float]]:
 def find_personal_data(text: str, model: BoostedTrees, thresholds: list[float]) -> list[tuple[int, int, int]]:
     """All spans of a text as (kind, start, end), sorted; ``kind`` counts along ``KINDS``."""
     spans = pattern_spans(text)
-    covered = sorted((start, end) for _, start, end in spans)
     proposed = []
     for generator, pattern in enumerate(GENERATORS if SPELLED_OUT.search(text) else GENERATORS[:3]):
         for m in pattern.finditer(text):
             score = model.score(features(text, generator, *m.span()))
             if score >= thresholds[generator]:
-                proposed.append((-score, *m.span()))
-    for _, start, end in sorted(proposed):
-        if all(end <= s or e <= start for s, e in covered):
-            covered.append((start, end))
-            spans.append((4, start, end))
+                proposed.append((m.start() - m.end(), -score, *m.span()))
+    if proposed:
+        covered = bytearray(len(text))
+        for _, start, end in spans:
+            covered[start:end] = b"\1" * (end - start)
+        # The longest goes first, so that no part of a number stands for all of it.
+        for _, _, start, end in sorted(proposed):
+            if covered.find(1, start, end) < 0:
+                covered[start:end] = b"\1" * (end - start)
+                spans.append((4, start, end))
     return sorted(spans)
 
 

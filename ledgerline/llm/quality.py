@@ -27,6 +27,8 @@ MAX_LOST_PERCENT = 50
 
 SYMBOLS = r"[#*$%&|<>]"
 LOUD_MARKS = r"[#*$%&<>{}\\]|[!?]{2,}"
+#: Headings, list items, prices and closing braces have a few marks at most.
+QUIET_MARKS = 3
 LINK_SEPARATORS = r"[|»›•·]"
 
 # Phrases of licence, copyright, cookie and sharing notices, matched in lower case.
@@ -40,7 +42,8 @@ MAX_NOTICE_WORDS = 25
 def line_fails(line: Column) -> Column:
     """Whether one line breaks the punctuation, navigation or boilerplate rule."""
     n_words = F.regexp_count(line, F.lit(WORD))
-    too_loud = F.regexp_count(line, F.lit(LOUD_MARKS)) * 3 > n_words
+    marks = F.regexp_count(line, F.lit(LOUD_MARKS))
+    too_loud = (marks > QUIET_MARKS) & (marks * 3 > n_words)
     separators = F.regexp_count(line, F.lit(LINK_SEPARATORS))
     navigation = (separators >= 3) & (separators * 5 >= n_words)
     notice = F.lower(line).rlike(BOILERPLATE) & (n_words <= MAX_NOTICE_WORDS)

@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +51,8 @@ HARMLESS = re.compile(
     r"|example|placeholder|changeme|0123456789|abcdefgh|x{4,})[-_/]?",
     re.IGNORECASE,
 )
-#: Names and paths made of words, perhaps with a number at the end.
-WORDY = re.compile(r"([a-z]+[-_/])+[a-z]*[0-9]{0,4}", re.IGNORECASE)
+#: Names and paths made of words, each perhaps with a number at its end.
+WORDY = re.compile(r"([a-z]*[0-9]{0,4}[-_/])+[a-z]*[0-9]{0,4}", re.IGNORECASE)
 
 
 def suspect_parts(run: str) -> list[tuple[int, str]]:
@@ -96,12 +98,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m.group()) >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted((start, end) for start, _, end in spans)
+    starts, reached = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for candidate in CANDIDATE.finditer(text):
         for offset, part in suspect_parts(candidate.group()):
             at = candidate.start() + offset
             for start, end in random_stretches(part):
-                if not any(s <= at + start and at + end <= e for s, _, e in known):
+                before = bisect_right(starts, at + start)
+                if not before or reached[before - 1] < at + end:
                     spans.append((at + start, 3, at + end))
     return sorted(spans)
 

@@ -293,3 +293,24 @@ def test_long_pages_take_time_in_proportion(piece):
         return min(timeit.repeat(lambda: page_text.page_blocks(page), number=1, repeat=3))
 
     assert seconds(40_000) < 10 * seconds(10_000) + 0.05
+
+
+def test_ordinary_lines_stay_and_loud_ones_go(spark):
+    fine = ["# Introduction", "## Usage notes", "AT&T", "Cost: $5", "* item", "}", "#include <stdio.h>", "if (a) { return b; }", "Really?!"]
+    loud = ["win### big$$$ now&&& here***", "BUY!! NOW!! ALL!! OUT!!", "home | news | about | help", "All rights reserved."]
+    rows = spark.createDataFrame([(line,) for line in fine + loud], "line string")
+    judged = {r.line: r.fails for r in rows.select("line", quality.line_fails(rows["line"]).alias("fails")).collect()}
+    assert [line for line, fails in judged.items() if fails] == loud
+
+
+def test_paths_of_words_are_no_secrets():
+    assert secret_scan.find_secrets("at com/Articles/2024/How-To-Install-Python3-On-Windows10-And-MacOS12 now") == []
+    # A made-up key beside 5000 made-up assignments, found once each and in time.
+    text = "password=hunter22 " * 5000 + "aGk3Zm9Qd2xLs8TzVb1NcR5y"
+    assert Counter(kind for _, kind, _ in secret_scan.find_secrets(text)) == {0: 5000, 3: 1}
+
+
+def test_whole_account_numbers_are_marked():
+    # A made-up number from the public example of the format.
+    text = "to GB29 NWBK 6016 1331 9268 19 please"
+    assert personal_data.find_personal_data(text, *personal_data.train()) == [(4, 3, 30)]
