@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, money, text
+from ledgerline.operators.common import assign_sequential_ids
 from ledgerline.settings import Settings
 from ledgerline.sources.tables import known_method, method_label
 
@@ -184,3 +185,54 @@ def approx_distinct_suppliers(payments: DataFrame, settings: Settings, rsd: floa
     fy = dates.fiscal_year(F.col("invoice_date"), settings)
     return payments.groupBy(fy.alias("fiscal_year")).agg(
         F.approx_count_distinct(F.lower(F.col("supplier")), rsd).cast("double").alias("suppliers"))
+
+
+#: Payments that a supplier's usual figures are mixed with, so that suppliers with few payments have usual figures too.
+USUAL_WEIGHT = 5.0
+
+
+def _distance(value: Column, own: str) -> Column:
+    """How many standard deviations ``value`` lies from its supplier's mean, both drawn towards those of all payments."""
+    n, weight = F.coalesce(F.col("_n") - 1, F.lit(0)), F.lit(USUAL_WEIGHT)
+    # The payment itself is taken out of its supplier's sums.
+    total, squares = F.coalesce(F.col(f"_{own}_sum") - value, F.lit(0.0)), F.coalesce(F.col(f"_{own}_sq") - value * value, F.lit(0.0))
+    mean = (total + weight * F.col(f"_{own}_mean")) / (n + weight)
+    square = (squares + weight * F.col(f"_{own}_square")) / (n + weight)
+    return F.abs(value - mean) / F.sqrt(F.greatest(square - mean * mean, F.lit(0.01)))
+
+
+def unusual_payments(payments: DataFrame, expense_types: DataFrame) -> DataFrame:
+    """Every payment with a ``rank`` by how unusual it is for its supplier, and what makes it so.
+
+    ``amount_score`` and ``delay_score`` count standard deviations of the
+    amount's logarithm and of the days from bill to payment. ``type_score`` is
+    higher the more seldom the supplier's other payments have this expense type.
+    ``unusualness`` is their sum, and ``reason`` names the largest. Suppliers are
+    compared by normalised name and reduced to one row each before the join.
+    """
+    size = F.signum("amount") * F.log1p(F.abs(F.col("amount").cast("double")))
+    delay = F.date_diff("date_paid", "invoice_date").cast("double")
+    rows = payments.select("id", "supplier", "invoice_date", "date_paid", "amount", "expense_type_id",
+                           text.normalized_name(F.col("supplier")).alias("_key"), size.alias("_size"), delay.alias("_delay"))
+    sums = [f(F.col(f"_{v}")).alias(f"_{v}_{name}") for v in ("size", "delay")
+            for name, f in (("sum", F.sum), ("sq", lambda c: F.sum(c * c)))]
+    means = [f(F.col(f"_{v}")).alias(f"_{v}_{name}") for v in ("size", "delay")
+             for name, f in (("mean", F.avg), ("square", lambda c: F.avg(c * c)))]
+    usual = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), *sums)
+    types = rows.groupBy("_key", "expense_type_id").agg(F.count(F.lit(1)).alias("_same"))
+    overall = rows.agg(*means).first().asDict()
+    joined = rows.join(usual, "_key", "left").join(types, ["_key", "expense_type_id"], "left")
+    joined = joined.withColumns({name: F.lit(float(value or 0.0)) for name, value in overall.items()})
+    others = (F.coalesce("_same", F.lit(1)) - 1 + 0.5) / (F.coalesce("_n", F.lit(1)) - 1 + 1.0)
+    scores = {"amount": _distance(F.col("_size"), "size"), "delay": F.coalesce(_distance(F.col("_delay"), "delay"), F.lit(0.0)), "type": -F.log(others)}
+    scored = joined.select("id", "supplier", "invoice_date", "amount", "expense_type_id", *[v.alias(f"{name}_score") for name, v in scores.items()])
+    parts = [F.col(f"{name}_score") for name in scores]
+    # Rounded, so that the order of summation cannot change the ranks.
+    total = F.round(parts[0] + parts[1] + parts[2], 6)
+    largest = F.greatest(*parts)
+    reason = F.when(parts[0] == largest, "amount").when(parts[1] == largest, "delay").otherwise("type")
+    ranked = assign_sequential_ids(scored.select("*", total.alias("unusualness"), reason.alias("reason")),
+                                   [F.desc("unusualness"), F.asc("id")], 0, "rank")
+    names = expense_dimension(expense_types).select("expense_type_id", "expense_type")
+    return ranked.join(names, "expense_type_id", "left").select(
+        "rank", "id", "supplier", "invoice_date", "amount", "expense_type", "unusualness", "reason", "amount_score", "delay_score", "type_score")

@@ -178,3 +178,8 @@ SELECT lower(p.supplier) AS supplier_key, CAST({sql.fiscal_year('p.invoice_date'
 FROM payments p WHERE p.method_id BETWEEN 1 AND 7 AND p.expense_type_id IN (SELECT id FROM expense_types)
 GROUP BY 1, 2
 """
+
+
+def unusual_payments(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """All supplier payments ranked by how unusual they are for their supplier, for a bookkeeper to check."""
+    return pay.unusual_payments(_payments(spark, root), _types(spark, root))

@@ -12,7 +12,7 @@ import importlib
 import pytest
 from compare import assert_same, scale_root
 
-MODULES = ["reports", "receivables", "payables", "exports", "billing", "settlement", "streams", "clients", "planning"]
+MODULES = ["reports", "receivables", "payables", "exports", "billing", "settlement", "streams", "clients", "planning", "books"]
 
 
 def pairs():
