@@ -9,8 +9,6 @@ from ledgerline.functions import dates, money, text
 from ledgerline.operators.receivables import PAID, UNPAID
 from ledgerline.operators.settlement import named_invoices
 
-BACS = 2
-
 
 def payer_name(contact: Column) -> Column:
     """A contact as banks print it: ASCII letters and quote marks, upper-cased."""
@@ -25,13 +23,6 @@ def known_invoices(invoices: DataFrame, clients: DataFrame) -> DataFrame:
         text.bank_reference(F.col("id"), F.col("contact")).alias("reference"), payer_name(F.col("contact")).alias("name"))
 
 
-def bank_lines_of(known: DataFrame) -> DataFrame:
-    """Bank lines as the paid transfers would have left them: half quote the reference, half the name."""
-    paid = known.where((F.col("status_id") == PAID) & (F.col("method_id") == BACS) & F.col("date_paid").isNotNull())
-    return paid.select(F.col("id").alias("line_id"), F.col("date_paid").alias("booked_on"), "amount",
-                       F.when(F.col("id") % 2 != 0, F.col("reference")).otherwise(F.col("name")).alias("text"))
-
-
 def match_bank_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
     """``line_id``, the number of invoices that each bank line may pay, and the invoice if there is one only.
 

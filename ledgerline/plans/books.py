@@ -99,31 +99,14 @@ FROM g JOIN c USING (cohort_year) LEFT JOIN i ON i.client_id = c.client_id AND i
 """
 
 
-def match_bank_receipts(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def match_receipts(lines: DataFrame, invoices: DataFrame, clients: DataFrame, folder: str) -> DataFrame:
     """The invoice that each bank line pays; lines without exactly one candidate also go to a table for review."""
-    known = reconciliation.known_invoices(read_table(spark, root, "invoices"), read_table(spark, root, "billing_clients"))
-    folder = run_folder(spark, "bank-receipts")
-    matched = write_table(reconciliation.match_bank_lines(reconciliation.bank_lines_of(known), known), folder, "matches")
+    known = reconciliation.known_invoices(invoices, clients)
+    matched = write_table(reconciliation.match_bank_lines(lines, known), folder, "matches")
     write_table(matched.where("candidates <> 1"), folder, "review")
     return matched
 
 
-MATCH_BANK_RECEIPTS_SQL = f"""
-WITH k AS (
-    SELECT i.*, {sql.AMOUNT} AS amount, upper(regexp_replace(coalesce(c.contact, ''), '[^A-Za-z''"]', '', 'g')) AS name
-    FROM invoices i JOIN billing_clients c ON c.id = i.client_id
-), n AS (SELECT *, substr(CAST(id AS VARCHAR) || '-' || name, 1, 18) AS reference FROM k),
-l AS (
-    SELECT id AS line_id, date_paid AS booked_on, amount, CASE WHEN id % 2 <> 0 THEN reference ELSE name END AS text
-    FROM n WHERE status_id = 2 AND method_id = 2 AND date_paid IS NOT NULL
-)
-SELECT line_id, count(n.id) AS candidates, CASE WHEN count(n.id) = 1 THEN min(n.id) END AS invoice_id
-FROM l LEFT JOIN n ON n.amount = l.amount AND l.text <> '' AND l.text IN (n.reference, n.name) AND n.invoice_date <= l.booked_on
-     AND (n.status_id = 1 OR (n.status_id = 2 AND (n.date_paid IS NULL OR n.date_paid >= l.booked_on)))
-GROUP BY line_id
-"""
-
-
 def reconcile_shop_orders(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Which shop order paid which invoice; money taken for nothing owed also goes to a table of refunds to check."""
     folder = run_folder(spark, "shop-orders")
