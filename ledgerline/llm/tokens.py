@@ -14,10 +14,11 @@ neighbours in a fixed order; other columns are not stored.
 
 from __future__ import annotations
 
+import gc
 import os
-import re
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,13 +26,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from ledgerline.llm.common import read_table
 from ledgerline.session import run_folder
 
 END_ID = 1
-SPACES = re.compile(r"[ \n\t\r]+")
+#: How the vocabulary marks the last piece of a word.
+WORD_END = "</w>"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Parquet settings of the token files. Sizes are in bytes.
@@ -63,44 +65,76 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.recent: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
-        self.marks = {mark: np.array(self.tokenizer.encode(mark).ids, "<u4").tobytes() for mark in ",."}
-        self.marks[""] = b""
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[place for piece, place in vocabulary.items() if piece.endswith(WORD_END)]] = True
 
     def _learn(self, words: list[str]) -> None:
         """Encode unseen words, each stem once.
 
-        The tokenizer lower-cases, and it parts letters from punctuation. So a
-        capital first letter and a comma or full stop after letters need no
-        encoding of their own.
+        The tokenizer lower-cases, and it parts letters from punctuation. So
+        capitals and punctuation after letters need no encoding of their own.
         """
-        stems = {}
+        parts, letters, others = [], set(), set()
         for word in words:
-            mark = word[-1] if word and word[-1] in ",." and word[:-1].isalpha() else ""
-            stem = word[: len(word) - len(mark)]
-            stems[word] = (stem[0].lower() + stem[1:] if "A" <= stem[:1] <= "Z" else stem, mark)
-        self._encode({stem for stem, _ in stems.values()} - self.recent.keys())
-        self.recent.update((word, self.recent[stem] + self.marks[mark]) for word, (stem, mark) in stems.items())
-
-    def _encode(self, unseen: set[str]) -> None:
-        """Encode stems a few hundred at a time; token offsets tell them apart."""
+            stem = word.rstrip(string.punctuation)
+            lower = stem.lower()
+            if lower.isalpha():
+                mark = word[len(stem) :]
+                stem = lower if stem.isascii() else stem
+                letters.add(stem)
+                others.add(mark)
+            else:
+                stem, mark = word, ""
+                others.add(word)
+            parts.append((stem, mark))
+        self._encode(letters - self.recent.keys(), self._letter_edges)
+        self._encode(others - self.recent.keys(), self._edges)
+        known = self.recent
+        known.update([(word, known[stem] + known[mark]) for word, (stem, mark) in zip(words, parts)])
+
+    def _encode(self, unseen: set[str], edges_of: Callable[[list[str], Encoding, np.ndarray], np.ndarray]) -> None:
+        """Encode a few hundred words at a time, and part their ids at the edges."""
         words = list(unseen)
         for at in range(0, len(words), 512):
             part = words[at : at + 512]
             encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(word) + 1 for word in part)])
-            places = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
-            edges = np.searchsorted(places, starts) * 4
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            self.recent.update((word, ids[a:b]) for word, a, b in zip(part, edges, edges[1:]))
+            ids = np.array(encoded.ids, "<u4")
+            edges, packed = (edges_of(part, encoded, ids) * 4).tolist(), ids.tobytes()
+            self.recent.update([(word, packed[a:b]) for word, a, b in zip(part, edges, edges[1:])])
+
+    def _letter_edges(self, words: list[str], encoded: Encoding, ids: np.ndarray) -> np.ndarray:
+        """Edges of words of letters: as a rule each has one last piece, which the vocabulary marks."""
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return np.concatenate(([0], ends)) if len(ends) == len(words) else self._edges(words, encoded, ids)
+
+    def _edges(self, words: list[str], encoded: Encoding, ids: np.ndarray) -> np.ndarray:
+        """Edges of any words, by where their pieces stand in the text."""
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        return np.searchsorted(np.fromiter((start for start, _ in encoded.offsets), np.int64, len(ids)), starts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.
+
+        Lists of a few hundred thousand words pass through here. They hold no
+        cycles, so the cyclic collector, which would walk them again and again, waits.
+        """
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode_texts(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
         if len(self.recent) > REMEMBERED_WORDS:
-            self.older, self.recent = self.recent, {}
-        split = [SPACES.split(text) for text in texts]
+            self.older, self.recent = self.recent, {"": b""}
+        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         unseen = []
-        for word in {word for words in split for word in words} - self.recent.keys():
+        for word in set().union(*split).difference(self.recent):
             known = self.older.get(word)
             if known is None:
                 unseen.append(word)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import timeit
 import zlib
@@ -211,6 +212,18 @@ def test_token_files_round_trip(docs, none):
     assert tokens.encode_corpus(none, path).count() == 0
 
 
+def test_word_encoder_equals_the_tokenizer_on_odd_texts():
+    """Random strings of letters whose case, accents or marks could move the edges of words."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), encoding="utf-8") as file:
+        model = file.read()
+    encoder, tokenizer, draw = tokens.WordEncoder(model), Tokenizer.from_str(model), random.Random(5)
+    pieces = ["a", "B", "İ", "ß", "Σ", "ς", "'", "'s", "'LL", "1", "é", "e\u0301", "\u0338", "<", "|", "<|endoftext|>", " ", "  ",
+              "\n", "\t", "\r", "\x0b", "\x85", "\u3000", "漢", "😀", ".", ",", "!!", "ǅ", "ᄀ", "ᅡ", "\u200d", "\x00", "word", "The"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(4000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
 def test_scanners_find_made_up_secrets_and_addresses(docs):
     secrets = {r.doc_id: r for r in secret_scan.scan_secrets(docs).collect()}
     assert (secrets[8].n_assign, secrets[8].n_access, secrets[0].spans) == (1, 1, "")
