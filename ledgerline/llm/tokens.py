@@ -90,8 +90,8 @@ class WordEncoder:
                 stem, mark = word, ""
                 others.add(word)
             parts.append((stem, mark))
-        self._encode(letters - self.recent.keys(), self._letter_edges)
-        self._encode(others - self.recent.keys(), self._edges)
+        self._encode(letters.difference(self.recent), self._letter_edges)
+        self._encode(others.difference(self.recent), self._edges)
         known = self.recent
         known.update([(word, known[stem] + known[mark]) for word, (stem, mark) in zip(words, parts)])
 
