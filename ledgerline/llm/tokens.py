@@ -53,6 +53,9 @@ FILE_SCHEMA = "doc_id long, part int, before long, n_tokens long, token_ids arra
 #: Words whose ids a worker remembers (twice this many at most), and characters encoded at once.
 REMEMBERED_WORDS = 1 << 18
 CHARS_AT_ONCE = 2 << 20
+#: Documents that Spark hands to a worker at once. Its default of 10,000 whole texts takes much memory on both sides.
+ROWS_AT_ONCE = 500
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class WordEncoder:
@@ -195,7 +198,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     places = [f"place_{i}" for i in range(len(order))]
     ordered = docs.select(F.col("doc_id").cast("long"), "text", *[column.alias(place) for column, place in zip(order, places)])
     ordered = ordered.repartitionByRange(*places).sortWithinPartitions(*places).select("doc_id", "text")
-    ordered.mapInArrow(run, FILE_SCHEMA).write.options(**FILE_OPTIONS).parquet(path)
+    settings = docs.sparkSession.conf
+    before = settings.get(BATCH_ROWS)
+    settings.set(BATCH_ROWS, str(ROWS_AT_ONCE))
+    try:
+        ordered.mapInArrow(run, FILE_SCHEMA).write.options(**FILE_OPTIONS).parquet(path)
+    finally:
+        settings.set(BATCH_ROWS, before)
     return docs.sparkSession.read.schema(FILE_SCHEMA).parquet(path)
 
 
