@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -224,6 +225,31 @@ def test_word_encoder_equals_the_tokenizer_on_odd_texts():
         assert ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+def test_word_encoder_parts_letters_from_punctuation_as_the_tokenizer_does(monkeypatch):
+    """Letters that the clean-up takes apart join the punctuation after them; small limits forget and cut often."""
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 200)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), encoding="utf-8") as file:
+        model = file.read()
+    encoder, tokenizer = tokens.WordEncoder(model), Tokenizer.from_str(model)
+    texts = ["\u0958. a\u0958!", None, "", "The the. THE, İ. ,.", "long " * 100, *(f"{letter}. A{letter}b!? {letter}" for letter in tokens.LETTERS)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    stretches = list(tokens._stretches(iter([batch[:3], batch[3:3], batch[3:]])))
+    assert len(stretches) > 10 and pa.Table.from_batches(stretches).to_pylist() == batch.to_pylist()
+    for stretch in stretches:
+        ids, edges = encoder.encode_column(stretch.column(1))
+        for text, start, stop in zip(stretch.column(1).to_pylist(), edges, edges[1:]):
+            assert ids[start:stop].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+    assert encoder.encode([]) == [] and encoder.encode(["\u0958."]) == [np.array(tokenizer.encode("\u0958.").ids, "<u4").tobytes()]
+
+
+def test_token_manifest_joins_checksums_and_not_ids(spark, capsys):
+    stored = spark.createDataFrame([(1, 0, 0, 2, [5, 1])], tokens.FILE_SCHEMA)
+    tokens.token_manifest(stored).explain()
+    plan = capsys.readouterr().out
+    assert 0 <= plan.index("Join") < plan.index("MapInArrow")
+
+
 def test_scanners_find_made_up_secrets_and_addresses(docs):
     secrets = {r.doc_id: r for r in secret_scan.scan_secrets(docs).collect()}
     assert (secrets[8].n_assign, secrets[8].n_access, secrets[0].spans) == (1, 1, "")
