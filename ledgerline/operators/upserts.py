@@ -69,7 +69,9 @@ def replay_posts(table: DataFrame, posts: DataFrame, start_after: int, persist:
 
     inserts = assign_sequential_ids(
         valid.where((F.col("action") == "save") & F.col("id").isNull()).drop("id"), "post_id", start_after, "id", persist=persist)
-    born = table.select("id", F.lit(STORED).cast("bigint").alias("born")).unionByName(
+    # The rows that posts name are taken from the table once; the steps below read only these.
+    named = persist(table.join(valid.select("id").distinct(), "id", "left_semi"), "named")
+    born = named.select("id", F.lit(STORED).cast("bigint").alias("born")).unionByName(
         inserts.select("id", F.col("post_id").alias("born")))
 
     events = valid.where(F.col("id").isNotNull()).join(born, "id", "inner").where(F.col("post_id") > F.col("born"))
@@ -81,7 +83,7 @@ def replay_posts(table: DataFrame, posts: DataFrame, start_after: int, persist:
 
     touched = timed.select("id").distinct()
     states = (
-        table.join(touched, "id", "left_semi").select("id", F.lit(STORED).cast("bigint").alias("post_id"), *values)
+        named.join(touched, "id", "left_semi").select("id", F.lit(STORED).cast("bigint").alias("post_id"), *values)
         .unionByName(inserts.select("id", "post_id", *values))
         .unionByName(saves.select("id", "post_id", *values))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,18 +165,21 @@ def nightly_ledger_update(spark: SparkSession, root: str, settings: Settings = D
     """Apply posted forms, settle invoices from shop orders, and give the dashboard figures of the resulting ledger.
 
     The new tables are versions of one state folder and are committed together,
-    so readers of its log see all three or none. A rerun starts from the same stored tables.
+    so readers of its log see all three or none. Each is written there directly;
+    only the invoices as the forms left them are kept apart, for the settlement.
+    A rerun starts from the same stored tables.
     """
     folder = run_folder(spark, "nightly")
+    state = VersionedState(spark, os.path.join(folder, "ledger"))
+    to_state = {name: partial(state.write, name=name, batch_id=0) for name in ("billing_clients", "invoices", "payments")}
     tables = {}
     for name in forms.CLEANERS:
         table, cleaner, checked_deletes = forms.CLEANERS[name]
         cleaned = cleaner(read_table(spark, root, name), forms.NO_SUCH_ID)
-        tables[table], _, _ = forms.ingest(read_table(spark, root, table), cleaned, os.path.join(folder, name), checked_deletes)
-    settled, invoices, _ = settle_and_queue(tables["invoices"], read_table(spark, root, "order_events"), tables["billing_clients"],
-                                            settings, os.path.join(folder, "settled"))
-    state = VersionedState(spark, os.path.join(folder, "ledger"))
-    tables = {name: state.write(table, name, 0) for name, table in (tables | {"invoices": invoices}).items()}
+        tables[table], _, _ = forms.ingest(read_table(spark, root, table), cleaned, os.path.join(folder, name), checked_deletes,
+                                           None if table == "invoices" else to_state[table])
+    settled, tables["invoices"], _ = settle_and_queue(tables["invoices"], read_table(spark, root, "order_events"), tables["billing_clients"],
+                                                      settings, os.path.join(folder, "settled"), to_state["invoices"])
     state.commit(dict.fromkeys(tables, 0), 0)
 
     figures = reports.profit_and_loss(tables["invoices"], tables["payments"], read_table(spark, root, "expense_types"), settings)

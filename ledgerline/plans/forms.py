@@ -50,12 +50,15 @@ def staged(folder: str) -> Callable[[DataFrame, str], DataFrame]:
     return lambda df, name: write_table(df, folder, f"stage_{name}")
 
 
-def ingest(table: DataFrame, cleaned: DataFrame, folder: str,
-           checked_deletes: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply cleaned posts to ``table``; write and return (table, outcomes, quarantine)."""
+def ingest(table: DataFrame, cleaned: DataFrame, folder: str, checked_deletes: bool = False,
+           store: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply cleaned posts to ``table``; write and return (table, outcomes, quarantine).
+
+    ``store`` writes the new table elsewhere than under ``folder`` and returns it as stored.
+    """
     next_table, outcomes, rejected = apply_posts(table, cleaned, high_water_mark(table), staged(folder), checked_deletes)
-    return (write_table(next_table, folder, "table"), write_table(outcomes, folder, "outcomes"),
-            write_table(rejected, folder, "quarantine"))
+    stored = store(next_table) if store else write_table(next_table, folder, "table")
+    return stored, write_table(outcomes, folder, "outcomes"), write_table(rejected, folder, "quarantine")
 
 
 def _ingest_job(spark: SparkSession, root: str, forms: str) -> DataFrame:

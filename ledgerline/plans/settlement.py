@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import documents, reminders, settlement
@@ -12,11 +14,15 @@ from ledgerline.settings import DEFAULT_SETTINGS, Settings
 from ledgerline.sources.tables import read_table
 
 
-def settle_and_queue(invoices: DataFrame, events: DataFrame, clients: DataFrame, settings: Settings,
-                     folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Settle invoices from order events; write settlements, the new invoice table and the receipt outbox."""
+def settle_and_queue(invoices: DataFrame, events: DataFrame, clients: DataFrame, settings: Settings, folder: str,
+                     store: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Settle invoices from order events; write settlements, the new invoice table and the receipt outbox.
+
+    ``store`` writes the new invoice table elsewhere than under ``folder`` and returns it as stored.
+    """
     settled = write_table(settlement.settlements(invoices, events), folder, "settlements")
-    updated = write_table(settlement.apply_settlements(invoices, settled), folder, "invoices")
+    updated = settlement.apply_settlements(invoices, settled)
+    updated = store(updated) if store else write_table(updated, folder, "invoices")
     outbox = write_table(documents.settlement_outbox(settled, updated, clients, settings), folder, "outbox")
     return settled, updated, outbox
 

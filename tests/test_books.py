@@ -54,6 +54,8 @@ def test_nightly_update_equals_its_steps(spark, data_dir):
     state = VersionedState(spark, os.path.join(folder, "ledger"))
     assert {state.latest(name, 1) for name in ("billing_clients", "invoices", "payments")} == {(0, 0)}
     clients, invoices, payments = (state.read(name, 0) for name in ("billing_clients", "invoices", "payments"))
+    # The committed versions are the only copies of the new tables.
+    assert not any(os.path.exists(os.path.join(folder, *copy)) for copy in (("client_forms", "table"), ("payment_forms", "table"), ("settled", "invoices")))
     assert clients.exceptAll(forms.ingest_client_forms(spark, root)).isEmpty()
     posted = forms.ingest_invoice_forms(spark, root)
     changed = invoices.exceptAll(posted)

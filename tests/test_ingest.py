@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import scale_root
 from ledgerline.operators.cleansing import clean_client_forms, clean_invoice_forms, clean_payment_forms
-from ledgerline.operators.common import high_water_mark, range_sorted
+from ledgerline.operators.common import checkpointed, high_water_mark, range_sorted
 from ledgerline.operators.upserts import apply_posts, replay_posts, version_history
 from ledgerline.sources.tables import read_table
 
@@ -130,6 +132,24 @@ def test_deletes_apply_with_empty_fields(spark, data_dir):
         assert outcomes.first()["outcome"] == "deleted" and rejected.count() == 0
 
 
+def test_posts_take_the_rows_they_name_from_the_table_once(spark, scratch):
+    # Made-up rows: one without an id, and one id stored twice.
+    path = os.path.join(scratch, "rows")
+    spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, "e")], "id bigint, v string").coalesce(1).write.parquet(path)
+    posts = spark.createDataFrame([(1, "save", 2, [], "new"), (2, "save", None, [], "f"), (3, "delete", 3, [], None), (4, "save", 9, [], "g")],
+                                  "post_id bigint, action string, id bigint, errors array<string>, v string")
+    readers = []
+
+    def persist(df, name):
+        readers.extend([name] if df.inputFiles() else [])
+        return checkpointed(df)
+
+    next_table, outcomes, _ = apply_posts(spark.read.parquet(path), posts, 3, persist)
+    assert readers == ["named"]
+    assert Counter(map(tuple, next_table.collect())) == Counter([(1, "a"), (2, "new"), (None, "d"), (4, "f")])
+    assert set(map(tuple, outcomes.collect())) == {(1, 2, "updated"), (1, 2, "unchanged"), (2, 4, "inserted"), (3, 3, "deleted"), (4, 9, "ignored")}
+
+
 def test_stored_form_posts(spark, data_dir):
     for scale in ("odd", "sf0.01"):
         root = scale_root(data_dir, scale)
