match_bank_receipts: carry fewer columns and rows through its shuffles

Symptom: Matching bank lines to invoices moved far more data between tasks than it read.
Evidence: The join back to the bank lines shuffled the running totals of every invoice date, though only days with a bank line are looked up; five price columns and 38-digit id sums travelled as well.
Fix: Drop the other days before that join, add up an invoice's prices before it meets its client, and combine candidate ids by exclusive or in a plain bigint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 574 s, shuffle 3.56 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 508 -> 441 MB; at 6 GB of input CPU 3119 -> 2302 s, shuffle 23.69 -> 14.50 GB, spill 4.50 -> 4.10 GB, read 1.84 -> 1.82 GB, longest task 103 -> 78 s, peak JVM execution memory of a task 1578 -> 1477 MB; with hot keys, at 1 GB of input CPU 731 -> 532 s, shuffle 3.50 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 508 -> 441 MB.

@@ -18,8 +18,9 @@ def payer_name(contact: Column) -> Column:
 def known_invoices(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Invoices of known clients with their amount, reference and payer's name."""
     names = clients.select(F.col("id").alias("client_id"), "contact")
-    return invoices.join(names, "client_id").select(
-        "id", "invoice_date", "status_id", "date_paid", "method_id", money.invoice_amount().alias("amount"),
+    priced = invoices.select("id", "client_id", "invoice_date", "status_id", "date_paid", "method_id", money.invoice_amount().alias("amount"))
+    return priced.join(names, "client_id").select(
+        "id", "invoice_date", "status_id", "date_paid", "method_id", "amount",
         text.bank_reference(F.col("id"), F.col("contact")).alias("reference"), payer_name(F.col("contact")).alias("name"))
 
 
@@ -28,25 +29,28 @@ def match_bank_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
 
     ``lines`` has ``line_id``, ``booked_on``, ``amount`` and ``text``. An invoice is
     a candidate from its date to the day it was paid. So the number of candidates
-    on a day is a running total over days, and a single candidate's id is that
-    of the ids. No line is ever paired with an invoice, however many share a name and amount.
+    on a day is a running total over days. Their ids are combined by exclusive or,
+    where an id that comes and goes cancels out, which leaves the id of a single
+    candidate. No line is ever paired with an invoice, however many share a name and amount.
     """
     opens, closes = F.col("invoice_date"), F.date_add("date_paid", 1)
     closed = (F.col("status_id") == PAID) & F.col("date_paid").isNotNull()
-    number = F.col("id").cast("decimal(38,0)")
     changes = F.array_compact(F.array(
-        F.struct(opens.alias("day"), F.lit(1).alias("n"), number.alias("ids")),
-        F.when(closed, F.struct(closes.alias("day"), F.lit(-1).alias("n"), (-number).cast("decimal(38,0)").alias("ids")))))
+        F.struct(opens.alias("day"), F.lit(1).alias("n"), F.col("id").alias("ids")),
+        F.when(closed, F.struct(closes.alias("day"), F.lit(-1).alias("n"), F.col("id").alias("ids")))))
     possible = known.where((F.col("status_id") == UNPAID) | ((F.col("status_id") == PAID) & (~closed | (F.col("date_paid") >= opens))))
     keys = possible.select("amount", F.explode(F.array("reference", "name")).alias("text"), changes.alias("_changes"))
-    moves = keys.where("text <> ''").select("amount", "text", F.inline("_changes"))
-    asked = lines.where("text <> ''").select("amount", "text", F.col("booked_on").alias("day"), F.lit(0).alias("n"), F.lit(0).cast("decimal(38,0)").alias("ids"))
-    days = moves.unionByName(asked).groupBy("amount", "text", "day").agg(F.sum("n").alias("n"), F.sum("ids").alias("ids"))
+    moves = keys.where("text <> ''").select("amount", "text", F.inline("_changes"), F.lit(False).alias("asked"))
+    asked = lines.where("text <> ''").select("amount", "text", F.col("booked_on").alias("day"), F.lit(0).alias("n"),
+                                             F.lit(0).cast("bigint").alias("ids"), F.lit(True).alias("asked"))
+    days = moves.unionByName(asked).groupBy("amount", "text", "day").agg(
+        F.sum("n").alias("n"), F.bit_xor("ids").alias("ids"), F.bool_or("asked").alias("asked"))
     so_far = Window.partitionBy("amount", "text").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    open_then = days.select("amount", "text", F.col("day").alias("booked_on"), F.sum("n").over(so_far).alias("_n"), F.sum("ids").over(so_far).alias("_ids"))
+    open_then = days.select("amount", "text", F.col("day").alias("booked_on"), "asked",
+                            F.sum("n").over(so_far).alias("_n"), F.bit_xor("ids").over(so_far).alias("_ids")).where("asked").drop("asked")
     found = lines.join(open_then, ["amount", "text", "booked_on"], "left")
     return found.select("line_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("candidates"),
-                        F.when(F.col("_n") == 1, F.col("_ids").cast("bigint")).alias("invoice_id"))
+                        F.when(F.col("_n") == 1, F.col("_ids")).alias("invoice_id"))
 
 
 def reconcile_orders(events: DataFrame, invoices: DataFrame) -> DataFrame:

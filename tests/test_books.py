@@ -12,7 +12,7 @@ from ledgerline.operators import payables, reconciliation
 from ledgerline.plans import books as jobs
 from ledgerline.plans import forms, reports
 from ledgerline.settings import DEFAULT_SETTINGS
-from ledgerline.sources.tables import PAYMENTS, conform
+from ledgerline.sources.tables import PAYMENTS, conform, read_table
 from ledgerline.streaming.state import VersionedState
 
 DAY = dt.date(2026, 6, 15)
@@ -32,6 +32,28 @@ def test_bank_lines_count_candidates_without_pairs(spark):
     assert found == {1: (1, 1), 2: (2, None), 3: (1, 1), 4: (1, 5000), 5: (0, None), 6: (0, None), 7: (0, None)}
 
 
+def test_bank_lines_keep_repeats_and_join_only_days_asked_for(spark):
+    # Made-up invoices: one stored twice and paid once, one without an id, one without a date; and lines with empty fields.
+    day = dt.timedelta(days=1)
+    rows = [(7, DAY, 2, DAY + day, Decimal(5), "7-ANN", "ANN"), (7, DAY, 1, None, Decimal(5), "7-ANN", "ANN"), (None, DAY, 1, None, Decimal(6), None, "ANN"),
+            (8, None, 1, None, Decimal(7), "8-ANN", "ANN")]
+    known = spark.createDataFrame(rows, "id bigint, invoice_date date, status_id int, date_paid date, amount decimal(14,2), reference string, name string")
+    lines = spark.createDataFrame([(1, DAY, Decimal(5), "ANN"), (2, DAY + 3 * day, Decimal(5), "ANN"), (2, DAY + 3 * day, Decimal(5), "ANN"),
+                                   (3, DAY, Decimal(6), "ANN"), (4, DAY, Decimal(7), "8-ANN"), (5, None, Decimal(5), "ANN"), (6, DAY, None, "ANN"),
+                                   (7, DAY, Decimal(5), None)], "line_id bigint, booked_on date, amount decimal(14,2), text string")
+    found = reconciliation.match_bank_lines(lines, known)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, None), (2, 1, 7), (2, 1, 7), (3, 1, 0), (4, 1, 8), (5, 0, None), (6, 0, None), (7, 0, None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    window = next(i for i, line in enumerate(plan) if "Window [" in line)
+    assert any("Filter" in line and "asked" in line for line in plan[:window])
+
+
+def test_invoices_meet_their_clients_with_one_amount(spark, data_dir):
+    invoices, clients = (read_table(spark, os.path.join(data_dir, "odd"), name) for name in ("invoices", "billing_clients"))
+    plan = reconciliation.known_invoices(invoices, clients)._jdf.queryExecution().optimizedPlan().toString()
+    assert "price1" not in plan[: plan.index("Join")] and "price1" in plan
+
+
 def test_unusual_payments_come_first(spark):
     # Made-up payments: steady suppliers, and three that stand out by amount, delay and type.
     rows = [(i, f"Supplier {i % 10}", DAY, DAY + dt.timedelta(days=10 + i % 3), Decimal(100 + i % 10 * 50 + i % 7), i % 10 % 3 + 1) for i in range(2000)]
