find_duplicate_payments: leave out payments without a duplicate before comparing whole keys

Symptom: Looking for duplicates shuffled every payment's full text and dates twice, though few payments have a duplicate.
Evidence: The stage that grouped payments and the one that joined the groups back each moved all rows with their whole key.
Fix: Count a hash of the key first, keep only payments that share one, then compare their whole keys as before; equal hashes alone never make a duplicate.
Effect: at 1 GB of input CPU 582 -> 453 s, shuffle 2.82 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.63 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 303 MB; at 6 GB of input CPU 3236 -> 1807 s, shuffle 15.70 -> 10.70 GB, spill 5.64 -> 0.00 GB, read 4.10 -> 3.75 GB, longest task 53 -> 26 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 534 -> 459 s, shuffle 2.78 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.62 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 303 MB.

@@ -162,13 +162,18 @@ def find_duplicate_payments(payments: DataFrame) -> DataFrame:
     """Payments whose content repeats under another id, with the group's first id and size.
 
     The content key becomes one struct column; grouping on it treats NULL as
-    equal to NULL. Each group's id list is never materialised: counts and the
-    smallest id come from a partial aggregate, and a join brings them back.
+    equal to NULL. Payments whose key has a hash of its own have no duplicate and
+    are left out before the keys themselves are compared. Each group's id list is
+    never materialised: counts and the smallest id come from a partial aggregate,
+    and a join brings them back.
     """
     key = F.struct(text.normalized_name(F.col("supplier")).alias("s"), *[F.col(c) for c in DUPLICATE_KEY])
     keyed = payments.select("id", key.alias("_k"))
-    groups = keyed.groupBy("_k").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    return keyed.join(groups, "_k", "inner").select("id", "first_id", "copies")
+    shared = keyed.groupBy(F.xxhash64("_k").alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    # Dealt out by key once, for both the grouping and the join.
+    likely = keyed.join(shared, F.xxhash64("_k") == F.col("_hash"), "left_semi").repartition("_k")
+    groups = likely.groupBy("_k").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return likely.join(groups, "_k", "inner").select("id", "first_id", "copies")
 
 
 def fiscal_year_spend(payments: DataFrame, expense_types: DataFrame, settings: Settings) -> DataFrame:

@@ -54,6 +54,17 @@ def test_invoices_meet_their_clients_with_one_amount(spark, data_dir):
     assert "price1" not in plan[: plan.index("Join")] and "price1" in plan
 
 
+def test_duplicate_payments_compare_whole_keys(spark):
+    # Made-up payments. The third and fourth differ only in which of two fields is empty, so their hashes are equal.
+    rows = [(1, "Ann  Co", 5, None), (2, "ann co ", 5, None), (3, "Bob", 5, None), (4, "Bob", None, 5), (5, None, None, None), (6, None, None, None),
+            (6, None, None, None), (7, "Cy", 1, 1)]
+    payments = conform(spark.createDataFrame(rows, "id bigint, supplier string, expense_type_id int, method_id int"), PAYMENTS)
+    found = payables.find_duplicate_payments(payments)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (2, 1, 2), (5, 5, 3), (6, 5, 3), (6, 5, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "xxhash64" in plan
+
+
 def test_unusual_payments_come_first(spark):
     # Made-up payments: steady suppliers, and three that stand out by amount, delay and type.
     rows = [(i, f"Supplier {i % 10}", DAY, DAY + dt.timedelta(days=10 + i % 3), Decimal(100 + i % 10 * 50 + i % 7), i % 10 % 3 + 1) for i in range(2000)]
